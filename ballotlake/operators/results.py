@@ -58,7 +58,7 @@ def candidate_party_history(long: DataFrame) -> DataFrame:
     return long.groupBy("last_name", "first_name").agg(
         F.min("election_year").alias("first_year"),
         F.max("election_year").alias("last_year"),
-        F.count_distinct(*CONTEST_KEY).cast("long").alias("contests"),
+        F.count_distinct(F.struct(*CONTEST_KEY)).cast("long").alias("contests"),
         F.count_distinct("party_label").cast("long").alias("parties"),
         F.min_by("party_label", earliest).alias("first_party"),
         F.coalesce(F.sum("votes"), F.lit(0)).cast("long").alias("total_votes"),
@@ -240,7 +240,7 @@ def department_party_totals(national: DataFrame) -> DataFrame:
     )
     parties = national.groupBy(*keys, "party_label").agg(
         F.coalesce(F.sum("votes"), F.lit(0)).cast("long").alias("votes"),
-        F.count_distinct("last_name", "first_name").cast("long").alias("candidates"),
+        F.count_distinct(F.struct("last_name", "first_name")).cast("long").alias("candidates"),
     )
     return parties.join(valid, keys, "inner").select(
         *keys,

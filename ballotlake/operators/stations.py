@@ -116,7 +116,7 @@ def area_counts(stations: DataFrame, pattern: str) -> DataFrame:
     kept = filter_area(stations, pattern)
     return kept.groupBy("code_departement", "libelle_departement").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
-        F.count_distinct("election_year", "election_round", "code_commune", "code_bvote").cast("long").alias("stations"),
+        F.count_distinct(F.struct("election_year", "election_round", "code_commune", "code_bvote")).cast("long").alias("stations"),
     )
 
 

@@ -232,7 +232,14 @@ def load_candidates(store: WarehouseStore, long: DataFrame) -> None:
     """Insert candidates that match no stored row and have a party."""
     store.create(["candidates"])
     added = added_candidates(long, candidate_view(store))
-    store.append("candidates", added.join(store.read("parties"), "party_label", "inner"))
+    # Two new spellings equal up to case, accents and trailing spaces are one
+    # person: store one of them (the smallest name), so that later loads
+    # resolve both spellings to that single row instead of finding two.
+    folded = added.withColumns({"_fl": fold_name(F.col("last_name")), "_ff": fold_name(F.col("first_name"))})
+    single = folded.groupBy("_fl", "_ff").agg(
+        F.min_by(F.struct(*added.columns), F.struct("last_name", "first_name")).alias("_row")
+    ).select("_row.*")
+    store.append("candidates", single.join(store.read("parties"), "party_label", "inner"))
 
 
 def seed_candidates(store: WarehouseStore, prior: DataFrame) -> None:

@@ -63,3 +63,29 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    Jobs with Python stages (grouped-state streaming, workbook decoding) pickle
+    functions by reference to their module. The package is zipped once per
+    Spark context into the shared folder and added with ``addPyFile``, the
+    same way ``spark-submit --py-files`` distributes code.
+    """
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if getattr(sc, "_ballotlake_shipped", False):
+        return
+    package = Path(__file__).resolve().parent
+    folder = fresh_folder(spark, "pyfiles")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    archive = os.path.join(local, "ballotlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in package.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, Path("ballotlake") / path.relative_to(package))
+    sc.addPyFile(archive)
+    sc._ballotlake_shipped = True
