@@ -42,15 +42,16 @@ def new_keys_with_ids(existing: DataFrame, incoming: DataFrame, key_cols: list[s
     return ranked.select((F.lit(start) + F.col("_rank")).cast("long").alias(id_col), *key_cols)
 
 
-def contest_ids(keys: DataFrame) -> DataFrame:
-    """A 64-bit id per contest key: ``xxhash64`` of the natural key.
+def contest_ids(keys: DataFrame, id_expr=None) -> DataFrame:
+    """A 64-bit id per contest key: ``xxhash64`` of the natural key (or ``id_expr``).
 
     The id depends only on the key, so it is stable across reruns, load
     orders and partitionings. Keys sharing an id make the job fail (checked by
     a window over the id, raised inside the plan).
     """
     distinct = keys.select(*CONTEST_KEY).distinct()
-    with_id = distinct.withColumn("contest_id", F.xxhash64(*[F.col(c) for c in CONTEST_KEY]))
+    ident = id_expr if id_expr is not None else F.xxhash64(*[F.col(c) for c in CONTEST_KEY])
+    with_id = distinct.withColumn("contest_id", ident)
     per_id = F.count(F.lit(1)).over(Window.partitionBy("contest_id"))
     return with_id.withColumn("_n", per_id).select(
         *CONTEST_KEY,
