@@ -25,6 +25,15 @@ UNKNOWN = "Unknown"
 MODEL_NAMES = ["Logistic Regression", "Random Forest", "Boosted Trees"]
 # Most classes whose labels are brought to the Spark driver.
 CLASS_LIMIT = 1_000
+# Design-table rows per partition when fitting. Tree learners run several jobs
+# per round over every partition, so a table of a few hundred rows is fitted
+# in one task, and a large one in partitions of about this many rows.
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def fit_partitions(n_rows: int) -> int:
+    """Partitions for fitting a model on ``n_rows`` rows."""
+    return max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
 
 
 def labelled(train: DataFrame, target: str = TARGET) -> DataFrame:
@@ -224,7 +233,7 @@ class ModelSettings:
     gbt_depth: int = 6
     gbt_subsample: float = 0.9
     gbt_feature_fraction: str = "0.9"
-    parallelism: int = 8
+    parallelism: int = 16
 
 
 def make_estimator(name: str, n_train: int, n_classes: int, seed: int, settings: ModelSettings):
@@ -289,7 +298,7 @@ def fit_and_predict(name: str, train: DataFrame, test: DataFrame, classes: list[
     n = sum(sizes.values())
     weights = {c: n / (len(sizes) * s) for c, s in sizes.items()}
     prep = fit_preprocessing(train, numeric_features(train, target))
-    design_train = _design(train, prep, classes, weights, target).cache()
+    design_train = _design(train, prep, classes, weights, target).coalesce(fit_partitions(n)).cache()
     model = make_estimator(name, n, len(classes), seed, settings).fit(design_train)
     predicted = model.transform(_design(test, prep, classes, weights, target))
     names = F.array(*[F.lit(c) for c in classes])
@@ -316,10 +325,12 @@ def out_of_fold_predictions(train: DataFrame, seed: int = 42, max_folds: int = 5
     """
     settings = settings or ModelSettings()
     models = models or MODEL_NAMES
-    folded = stratified_folds(train, seed, max_folds, target).cache()
-    classes = sorted(class_sizes(folded, target))
+    sizes = class_sizes(train, target)
+    folded = stratified_folds(train, seed, max_folds, target).coalesce(fit_partitions(sum(sizes.values()))).cache()
+    classes = sorted(sizes)
     k = int(folded.agg(F.max("fold")).collect()[0][0]) + 1
-    tasks = [(m, f) for m in models for f in range(k)]
+    # Boosting runs the most jobs per fit, so its fits are started first.
+    tasks = [(m, f) for m in sorted(models, key=lambda m: m != "Boosted Trees") for f in range(k)]
 
     def run(task):
         m, f = task
@@ -342,8 +353,9 @@ def holdout_predictions(train: DataFrame, test_size: str | float = "0.25", seed:
     """Each model fitted on the 'train' part of a stratified split, predicting the 'test' part."""
     settings = settings or ModelSettings()
     models = models or MODEL_NAMES
-    split = stratified_split(train, test_size, seed, target).cache()
-    classes = sorted(class_sizes(split, target))
+    sizes = class_sizes(train, target)
+    split = stratified_split(train, test_size, seed, target).coalesce(fit_partitions(sum(sizes.values()))).cache()
+    classes = sorted(sizes)
     part_train = split.filter(F.col("part") == "train").drop("part")
     part_test = split.filter(F.col("part") == "test").drop("part")
     with ThreadPoolExecutor(max_workers=max(1, settings.parallelism)) as pool:
