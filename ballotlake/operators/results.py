@@ -183,17 +183,19 @@ def party_share_swing(results: DataFrame) -> DataFrame:
 def candidate_totals(stations: DataFrame, aliases: DataFrame) -> DataFrame:
     """National votes, stations and share of valid ballots per candidate and round.
 
-    Names are cleaned inside each row's slot array (the alias table is a
+    Names are cleaned once per row inside its slot array (the alias table is a
     size-checked map literal), so a candidate filling two slots of one station
-    counts that station once while votes and stations are still summed in a
-    single map-side-combined aggregation.
+    counts that station once. Votes, stations and each round's valid ballots
+    come from one map-side-combined aggregation over the slot rows: the first
+    slot of every station (or an empty row for a station with no filled slot)
+    carries the station's valid ballots, and a window over the small
+    per-candidate result adds them up per round.
     """
     cols = ["exprimes"]
     for i in range(1, MAX_SLOTS + 1):
         cols += [slot_column(n, i) for n in ("nom", "prenom", "voix")]
     current = current_rows(stations, columns=cols)
     round_keys = ["election_year", "election_round"]
-    valid = current.groupBy(*round_keys).agg(F.sum(F.coalesce(F.col("exprimes"), F.lit(0))).alias("_valid"))
     fixes = alias_map(aliases)
 
     def named(s):
@@ -205,21 +207,32 @@ def candidate_totals(stations: DataFrame, aliases: DataFrame) -> DataFrame:
         )
 
     names = F.transform(F.filter(slot_structs(current), lambda s: s["nom"].isNotNull()), named)
+    with_names = current.select(*round_keys, "exprimes", names.alias("_names"))
     flagged = F.transform(
-        names,
+        F.col("_names"),
         lambda s, i: F.struct(
             s["last_name"].alias("last_name"),
             s["first_name"].alias("first_name"),
             s["voix"].alias("voix"),
-            (~F.exists(F.slice(names, 1, i), lambda t: (t["last_name"] == s["last_name"]) & (t["first_name"] == s["first_name"]))).alias("first_in_row"),
+            (~F.exists(F.slice(F.col("_names"), 1, i), lambda t: (t["last_name"] == s["last_name"]) & (t["first_name"] == s["first_name"]))).alias("first_in_row"),
         ),
     )
-    slots = current.select(*round_keys, F.inline(flagged))
+    slots = with_names.select(*round_keys, "exprimes", F.posexplode_outer(flagged)).select(
+        *round_keys,
+        F.col("col.last_name").alias("last_name"),
+        F.col("col.first_name").alias("first_name"),
+        F.col("col.voix").alias("voix"),
+        F.col("col.first_in_row").alias("first_in_row"),
+        F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, F.coalesce(F.col("exprimes"), F.lit(0))).alias("_valid_part"),
+    )
     totals = slots.groupBy(*round_keys, "last_name", "first_name").agg(
         F.coalesce(F.sum(F.coalesce(F.col("voix"), F.lit(0))), F.lit(0)).cast("long").alias("votes"),
         F.count_if("first_in_row").cast("long").alias("stations"),
+        F.sum("_valid_part").alias("_valid_part"),
     )
-    return totals.join(valid, round_keys, "inner").select(
+    # One row per round and candidate: the round window stays small.
+    valid = F.coalesce(F.sum("_valid_part").over(Window.partitionBy(*round_keys)), F.lit(0))
+    return totals.withColumn("_valid", valid).filter(F.col("last_name").isNotNull()).select(
         *round_keys,
         "last_name",
         "first_name",
