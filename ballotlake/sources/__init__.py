@@ -1 +1 @@
-"""Readers and writers: raw Parquet tables, locale CSV, text lists and workbooks."""
+"""Readers and writers: raw Parquet tables, locale CSV, text lists, JDBC and workbooks."""
