@@ -6,12 +6,12 @@ operators; they differ only in the columns that identify a district.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotlake.functions.names import strip_spaces
 from ballotlake.operators.lookups import apply_aliases, attach_surname_party
-from ballotlake.operators.stations import current_rows, filled_slots, filter_area
+from ballotlake.operators.stations import current_rows, filled_slots, filter_area, slot_structs
 from ballotlake.schemas import MAX_SLOTS, PRESIDENTIAL, slot_column
 
 STATION_COUNTS = ["inscrits", "votants", "exprimes", "blancs", "nuls"]
@@ -73,16 +73,49 @@ def candidate_votes(current: DataFrame, aliases: DataFrame, district_cols: list[
 def district_results(
     current: DataFrame, aliases: DataFrame, surnames: DataFrame, district_cols: list[str]
 ) -> DataFrame:
-    """Long results per district and candidate: contest totals joined to candidate votes.
-
-    Both sides are grouped aggregations keyed by district; the totals side has
-    one row per district and round, so the join is cheap (AQE broadcasts it
-    when its measured size allows).
+    """Long results per district and candidate, with the district's contest totals.
+
+    One pass over the current rows: each station row is exploded into its
+    filled slots (a station with none keeps one empty row), and the first row
+    of every station carries the station's counts. One map-side-combined
+    aggregation per district and candidate then gives votes, the lowest panel
+    and the parts of the totals; a window over that small per-candidate result
+    adds the parts up per district. Stations without a candidate still count
+    in their district's totals; districts without any candidate give no row.
     """
     keys = ["election_year", "election_round", *district_cols]
-    votes = candidate_votes(current, aliases, district_cols)
-    totals = contest_totals(current, district_cols)
-    return attach_surname_party(votes.join(totals, keys, "inner"), surnames)
+    filled = F.filter(slot_structs(current), lambda s: s["nom"].isNotNull())
+    exploded = current.select(*keys, *STATION_COUNTS, F.posexplode_outer(filled))
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+
+    def zero(c: str):
+        return F.coalesce(F.col(c), F.lit(0))
+
+    parts = {
+        "registered": zero("inscrits"),
+        "voters": zero("votants"),
+        "valid": zero("exprimes"),
+        "blank_null": zero("blancs") + zero("nuls"),
+    }
+    rows = exploded.select(
+        *keys,
+        F.col("col.panel").alias("panel"),
+        strip_spaces(F.col("col.nom")).alias("last_name"),
+        strip_spaces(F.col("col.prenom")).alias("first_name"),
+        F.col("col.voix").alias("voix"),
+        *[F.when(first, v).cast("long").alias(f"_{k}") for k, v in parts.items()],
+    )
+    per_candidate = apply_aliases(rows, aliases, "last_name").groupBy(*keys, "last_name", "first_name").agg(
+        F.coalesce(F.sum(zero("voix")), F.lit(0)).cast("long").alias("votes"),
+        F.min("panel").alias("panel"),
+        *[F.sum(f"_{k}").alias(f"_{k}") for k in parts],
+    )
+    district = Window.partitionBy(*keys)
+    totals = {k: F.coalesce(F.sum(f"_{k}").over(district), F.lit(0)).cast("long") for k in parts}
+    named = per_candidate.withColumns(totals).filter(F.col("last_name").isNotNull())
+    return attach_surname_party(
+        named.select(*keys, "last_name", "first_name", "votes", "panel", *parts), surnames
+    )
 
 
 def clean_presidential(stations: DataFrame, aliases: DataFrame, surnames: DataFrame, area: str = "capitale") -> DataFrame:
@@ -138,24 +171,23 @@ def district_wide(stations: DataFrame, aliases: DataFrame, surnames: DataFrame,
     ``party_fallback`` a candidate without a party shows its family name in
     the party column, as the historical wide files do.
     """
-    from pyspark.sql import Window
-
     current = current_result_rows(stations, area)
     keys = ["election_year", "election_round", "code_circonscription"]
-    votes = attach_surname_party(candidate_votes(current, aliases, ["code_circonscription"]), surnames)
+    totals = ["registered", "voters", "valid", "blank_null"]
+    votes = district_results(current, aliases, surnames, ["code_circonscription"])
     if party_fallback:
         votes = votes.withColumn("party_label", F.coalesce(F.col("party_label"), F.col("last_name")))
     numbered = votes.withColumn(
         "slot",
         F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("panel").asc_nulls_last(), "last_name", "first_name")),
     )
-    wide = numbered.groupBy(*keys).pivot("slot", list(range(1, MAX_SLOTS + 1))).agg(
+    # The totals are constant within a district, so grouping by them keeps one row per district.
+    wide = numbered.groupBy(*keys, *totals).pivot("slot", list(range(1, MAX_SLOTS + 1))).agg(
         F.first("last_name").alias("last_name"),
         F.first("first_name").alias("first_name"),
         F.first("votes").alias("votes"),
         F.first("party_label").alias("party"),
     )
-    totals = contest_totals(current, ["code_circonscription"])
     slot_cols = []
     for i in range(1, MAX_SLOTS + 1):
         slot_cols += [
@@ -164,7 +196,7 @@ def district_wide(stations: DataFrame, aliases: DataFrame, surnames: DataFrame,
             F.col(f"{i}_votes").alias(f"votes_{i}"),
             F.col(f"{i}_party").alias(f"party_{i}"),
         ]
-    return wide.join(totals, keys, "inner").select(
+    return wide.select(
         "election_year",
         "election_round",
         F.col("code_circonscription").alias("district_code"),

@@ -243,19 +243,25 @@ def candidate_totals(stations: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def department_party_totals(national: DataFrame) -> DataFrame:
-    """Votes, valid ballots and share per department, round and party (null party kept)."""
+    """Votes, valid ballots and share per department, round and party (null party kept).
+
+    One aggregation per department and party over the national results. The
+    first candidate row of each district (a window over rows that are already
+    partitioned by district) carries the district's valid ballots, and a window
+    over the small per-party result adds them up per department.
+    """
     keys = ["election_year", "election_round", "department_code"]
-    valid = (
-        national.select(*keys, "district_code", "valid")
-        .dropDuplicates([*keys, "district_code"])
-        .groupBy(*keys)
-        .agg(F.coalesce(F.sum("valid"), F.lit(0)).cast("long").alias("valid"))
+    in_district = Window.partitionBy(*keys, "district_code").orderBy("last_name", "first_name")
+    flagged = national.withColumn(
+        "_valid_part", F.when(F.row_number().over(in_district) == 1, F.coalesce(F.col("valid"), F.lit(0)))
     )
-    parties = national.groupBy(*keys, "party_label").agg(
+    parties = flagged.groupBy(*keys, "party_label").agg(
         F.coalesce(F.sum("votes"), F.lit(0)).cast("long").alias("votes"),
         F.count_distinct(F.struct("last_name", "first_name")).cast("long").alias("candidates"),
+        F.sum("_valid_part").alias("_valid_part"),
     )
-    return parties.join(valid, keys, "inner").select(
+    valid = F.coalesce(F.sum("_valid_part").over(Window.partitionBy(*keys)), F.lit(0)).cast("long")
+    return parties.withColumn("valid", valid).select(
         *keys,
         "party_label",
         "votes",
