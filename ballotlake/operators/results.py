@@ -20,6 +20,15 @@ def union_results(*frames: DataFrame) -> DataFrame:
     return out
 
 
+def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in key order: a quick look at a table after a cleaning step.
+
+    Spark plans the ordered limit as a top-k: every task keeps only its ``n``
+    smallest rows, so at most ``n`` rows per partition reach the final task.
+    """
+    return df.orderBy(*order_by).limit(n)
+
+
 def contest_statistics(long: DataFrame) -> DataFrame:
     """One row per contest with its ballot counts, candidate rows and total votes."""
     return long.groupBy(*CONTEST_KEY).agg(
