@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ballotlake.functions.names import fold_name
 from ballotlake.operators.common import rank_within, seeded_hash
 from ballotlake.schemas import CONTEST_KEY, MAX_NAME_LENGTH, SEEDED_DISTRICTS, SEEDED_PARTIES
-from ballotlake.sources.warehouse_store import TABLE_ORDER, WarehouseStore
+from ballotlake.sources.warehouse_store import TABLE_ORDER, WarehouseStore, run_together
 
 # Seed of the hash order in which new keys receive their ids.
 ID_ORDER_SEED = 7
@@ -87,10 +87,13 @@ DIMENSION_KEYS = {
 def load_dimensions(store: WarehouseStore, long: DataFrame, extra_parties: DataFrame | None = None) -> None:
     """Create the dimension tables when absent and insert their unseen keys."""
     store.create(["parties", "elections", "districts"])
-    for name, rows in dimension_rows(long, extra_parties).items():
+
+    def load(name: str, rows: DataFrame) -> None:
         keys, id_col = DIMENSION_KEYS[name]
-        added = new_keys_with_ids(store.read(name), rows, keys, id_col)
-        store.append(name, added)
+        store.append(name, new_keys_with_ids(store.read(name), rows, keys, id_col))
+
+    # The three dimensions are independent tables: their jobs run side by side.
+    run_together((lambda n=n, r=r: load(n, r)) for n, r in dimension_rows(long, extra_parties).items())
 
 
 def dimension_view(store: WarehouseStore) -> DataFrame:

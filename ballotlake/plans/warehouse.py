@@ -12,7 +12,7 @@ from ballotlake.plans.results import union_results
 from ballotlake.schemas import CONTEST_KEY
 from ballotlake.session import fresh_folder
 from ballotlake.sources.tables import Tables
-from ballotlake.sources.warehouse_store import WarehouseStore
+from ballotlake.sources.warehouse_store import WarehouseStore, run_together
 
 REJECTS = "rejected_votes"
 VIOLATIONS = "violations"
@@ -30,12 +30,19 @@ def load_into(store: WarehouseStore, long: DataFrame, prior: DataFrame | None =
     long = long.cache()
     store.create()
     wh.load_dimensions(store, long, prior)
-    if prior is not None:
-        wh.seed_candidates(store, prior)
-    wh.load_candidates(store, long)
-    wh.load_contests(store, long)
-    wh.load_votes(store, long)
-    wh.unresolved_votes(long, wh.candidate_view(store)).write.mode("overwrite").parquet(store.path(REJECTS))
+
+    def candidates() -> None:
+        if prior is not None:
+            wh.seed_candidates(store, prior)
+        wh.load_candidates(store, long)
+
+    # Candidates need only the parties, contests only the elections and
+    # districts; votes and rejects need both; the checks read every table.
+    run_together([candidates, lambda: wh.load_contests(store, long)])
+    run_together([
+        lambda: wh.load_votes(store, long),
+        lambda: wh.unresolved_votes(long, wh.candidate_view(store)).write.mode("overwrite").parquet(store.path(REJECTS)),
+    ])
     wh.warehouse_violations(store).write.mode("overwrite").parquet(store.path(VIOLATIONS))
     long.unpersist()
     return wh.loaded_facts(store)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def run_together(tasks: Iterable[Callable[[], object]], max_workers: int = 8) -> None:
+    """Run independent writes from threads so that their small Spark jobs share the executors.
+
+    Each task writes its own table. All tasks run to the end; the first
+    failure (in task order) is then raised.
+    """
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        for task in tasks:
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+    for future in futures:
+        future.result()
+
+
 class WarehouseStore:
     """Typed Parquet tables ``<root>/<table>``; every write is an append or a full replace."""
 
@@ -34,9 +54,11 @@ class WarehouseStore:
 
     def create(self, names: list[str] | None = None) -> None:
         """Create each typed table that does not exist yet (an empty Parquet table)."""
-        for name in names or TABLE_ORDER:
-            if not path_exists(self.spark, self.path(name)):
-                self.spark.createDataFrame([], self.schemas[name]).write.mode("ignore").parquet(self.path(name))
+        missing = [n for n in names or TABLE_ORDER if not path_exists(self.spark, self.path(n))]
+        run_together(
+            (lambda n=n: self.spark.createDataFrame([], self.schemas[n]).write.mode("ignore").parquet(self.path(n)))
+            for n in missing
+        )
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
