@@ -420,6 +420,61 @@ HAVING count(DISTINCT registered) > 1 OR count(DISTINCT voters) > 1 OR count(DIS
     OR count(DISTINCT blank_null) > 1
 """
 
+DISTRICT_CORRELATIONS = f"""
+WITH r AS ({CLEAN_PRESIDENTIAL}),
+d AS (SELECT election_year, election_round, district_code, max(registered) AS registered, max(voters) AS voters,
+             max(valid) AS valid, max(blank_null) AS blank_null
+      FROM r GROUP BY ALL),
+labels AS (SELECT DISTINCT party_label FROM r WHERE party_label IS NOT NULL),
+pv AS (SELECT election_year, election_round, district_code, party_label, sum(votes) AS votes
+       FROM r WHERE party_label IS NOT NULL GROUP BY ALL),
+vals AS (
+    SELECT election_year, election_round, district_code, 'registered' AS col, registered::DOUBLE AS x FROM d
+    UNION ALL SELECT election_year, election_round, district_code, 'voters', voters::DOUBLE FROM d
+    UNION ALL SELECT election_year, election_round, district_code, 'valid', valid::DOUBLE FROM d
+    UNION ALL SELECT election_year, election_round, district_code, 'blank_null', blank_null::DOUBLE FROM d
+    UNION ALL SELECT election_year, election_round, district_code, 'abstentions', (registered - voters)::DOUBLE FROM d
+    UNION ALL SELECT d.election_year, d.election_round, d.district_code, l.party_label, coalesce(pv.votes, 0)::DOUBLE
+              FROM d CROSS JOIN labels l
+              LEFT JOIN pv ON pv.election_year = d.election_year AND pv.election_round = d.election_round
+                          AND pv.district_code = d.district_code AND pv.party_label = l.party_label),
+pairs AS (SELECT a.election_year, a.election_round, a.col AS column_a, b.col AS column_b, a.x AS xa, b.x AS xb
+          FROM vals a JOIN vals b USING (election_year, election_round, district_code))
+SELECT election_year, election_round, column_a, column_b,
+       CASE WHEN var_samp(xa) > 0 AND var_samp(xb) > 0 THEN covar_samp(xa, xb) / sqrt(var_samp(xa) * var_samp(xb)) END
+           AS correlation
+FROM pairs GROUP BY ALL
+"""
+
+WORKBOOK_HEADER_AUDIT = r"""
+WITH rows AS (SELECT DISTINCT ON (workbook, sheet_row) * FROM muni_stations),
+dc AS (SELECT workbook, num_circ AS district_code FROM (
+           SELECT workbook, num_circ,
+                  row_number() OVER (PARTITION BY workbook ORDER BY count(*) DESC, num_circ) AS rn
+           FROM rows WHERE num_circ IS NOT NULL GROUP BY workbook, num_circ)
+       WHERE rn = 1),
+b AS (SELECT w.*, dc.district_code FROM (
+          SELECT workbook, min(annee) AS annee, min(tour) AS tour,
+                 count(DISTINCT list_transform(candidates, lambda x: x.header)) > 1 AS reordered
+          FROM rows GROUP BY workbook) w
+      LEFT JOIN dc USING (workbook)),
+names AS (SELECT DISTINCT workbook,
+                 regexp_replace(regexp_replace(c.header, '^(M\. |Mme )', ''), '^\s+|\s+$', '', 'g') AS full_name
+          FROM rows, UNNEST(candidates) AS t(c)),
+own AS (SELECT workbook, count(*)::BIGINT AS headers,
+               count(*) FILTER (WHERE upper(full_name) = lower(full_name) OR starts_with(full_name, 'Unnamed'))::BIGINT
+                   AS junk
+        FROM names GROUP BY workbook),
+cn AS (SELECT b.annee, b.tour, b.district_code, count(DISTINCT n.full_name)::BIGINT AS contest_names
+       FROM names n JOIN b USING (workbook) GROUP BY ALL)
+SELECT b.workbook, b.annee, b.tour, b.district_code, coalesce(own.headers, 0)::BIGINT AS headers,
+       coalesce(cn.contest_names - coalesce(own.headers, 0), 0)::BIGINT AS missing,
+       coalesce(own.junk, 0)::BIGINT AS junk, b.reordered
+FROM b LEFT JOIN own USING (workbook)
+LEFT JOIN cn ON b.annee IS NOT DISTINCT FROM cn.annee AND b.tour IS NOT DISTINCT FROM cn.tour
+            AND b.district_code IS NOT DISTINCT FROM cn.district_code
+"""
+
 ASSEMBLED = {
     "presidential_candidate_rows": PRESIDENTIAL_CANDIDATE_ROWS,
     "check_station_balances": CHECK_STATION_BALANCES,
@@ -449,6 +504,8 @@ ASSEMBLED = {
     "last_two_years": LAST_TWO_YEARS,
     "party_share_swing": PARTY_SHARE_SWING,
     "check_constraints": CHECK_CONSTRAINTS,
+    "district_correlations": DISTRICT_CORRELATIONS,
+    "workbook_header_audit": WORKBOOK_HEADER_AUDIT,
 }
 
 
