@@ -76,7 +76,8 @@ def remap_ids(tables: dict[str, DataFrame], table: str, mapping: DataFrame) -> d
     children = [(table, key)] + RESTRICT.get(table, []) + CASCADE.get(table, [])
     for name, ckey in children:
         m = mapping.select(F.col("old_id").alias(ckey), F.col("new_id").alias("_new"))
-        after[name] = after[name].join(m, ckey, "left").withColumn(ckey, F.coalesce(F.col("_new"), F.col(ckey))).drop("_new")
+        cols = after[name].columns
+        after[name] = after[name].join(m, ckey, "left").withColumn(ckey, F.coalesce(F.col("_new"), F.col(ckey))).select(*cols)
     return after
 
 
