@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -68,21 +70,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of every executor.
 
-    Jobs with Python stages (grouped-state streaming, workbook decoding) pickle
-    functions by reference to their module. The package is zipped once per
-    Spark context into the shared folder and added with ``addPyFile``, the
-    same way ``spark-submit --py-files`` distributes code.
+    Jobs with Python stages pickle functions by reference to their module.
+    Once per Spark context the package is zipped on the driver and handed to
+    ``addPyFile``, which sends it to the executors, as
+    ``spark-submit --py-files`` does.
     """
-    import zipfile
-    from pathlib import Path
-
     sc = spark.sparkContext
     if getattr(sc, "_ballotlake_shipped", False):
         return
     package = Path(__file__).resolve().parent
-    folder = fresh_folder(spark, "pyfiles")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    archive = os.path.join(local, "ballotlake.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="ballotlake-package-"), "ballotlake.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for path in package.rglob("*"):
             if path.is_file() and "__pycache__" not in path.parts:
