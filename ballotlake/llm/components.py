@@ -22,6 +22,12 @@ def _small_star(links: DataFrame) -> DataFrame:
     return others.unionAll(lowest.select("a", F.col("m").alias("b"))).distinct()
 
 
+def _stars(links: DataFrame) -> bool:
+    """Whether every node either has one smaller neighbour or only larger ones."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("low"), F.lit(0).alias("high")).unionAll(links.select("b", F.lit(0), F.lit(1)))
+    return not ends.groupBy("node").agg(F.sum("low").alias("low"), F.max("high").alias("high")).filter("low + high > 1").limit(1).count()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every id in `links`; a component is named by its smallest id.
 
@@ -31,12 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     first, second = (F.col(f"`{c}`") for c in links.columns)
     links = links.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"), (first != second).alias("x"))
-    links, seen = stored(links.filter("x").select("a", "b").distinct(), "links"), None
-    while True:
+    links = stored(links.filter("x").select("a", "b").distinct(), "links")
+    while not _stars(links):
         links = stored(_small_star(_large_star(links)), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(roots)
