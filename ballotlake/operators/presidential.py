@@ -13,6 +13,7 @@ from ballotlake.functions.names import strip_spaces
 from ballotlake.operators.lookups import apply_aliases, attach_surname_party
 from ballotlake.operators.stations import current_rows, filled_slots, filter_area, slot_structs
 from ballotlake.schemas import MAX_SLOTS, PRESIDENTIAL, slot_column
+from ballotlake.session import checkpoint_root
 
 STATION_COUNTS = ["inscrits", "votants", "exprimes", "blancs", "nuls"]
 
@@ -181,15 +182,20 @@ def district_wide(stations: DataFrame, aliases: DataFrame, surnames: DataFrame,
         "slot",
         F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("panel").asc_nulls_last(), "last_name", "first_name")),
     )
+    # A district can have more candidates than a station row has slots: the slots follow the data.
+    # The numbered rows (one per district and candidate) are kept, as they are used twice.
+    checkpoint_root(stations.sparkSession)
+    numbered = numbered.checkpoint()
+    slots = max(MAX_SLOTS, numbered.agg(F.max("slot")).first()[0] or 0)
     # The totals are constant within a district, so grouping by them keeps one row per district.
-    wide = numbered.groupBy(*keys, *totals).pivot("slot", list(range(1, MAX_SLOTS + 1))).agg(
+    wide = numbered.groupBy(*keys, *totals).pivot("slot", list(range(1, slots + 1))).agg(
         F.first("last_name").alias("last_name"),
         F.first("first_name").alias("first_name"),
         F.first("votes").alias("votes"),
         F.first("party_label").alias("party"),
     )
     slot_cols = []
-    for i in range(1, MAX_SLOTS + 1):
+    for i in range(1, slots + 1):
         slot_cols += [
             F.col(f"{i}_last_name").alias(f"last_name_{i}"),
             F.col(f"{i}_first_name").alias(f"first_name_{i}"),

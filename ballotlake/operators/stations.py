@@ -16,6 +16,15 @@ from ballotlake.functions.names import contains_ignoring_case
 from ballotlake.schemas import MAX_SLOTS, STATION_KEY, slot_column
 
 
+#: Columns besides the key that the checks and reports over current rows use.
+TURNOUT_COLUMNS = ["inscrits", "votants", "code_circonscription"]
+
+
+def slot_columns(*names: str) -> list[str]:
+    """The columns of all candidate slots for some of their fields."""
+    return [slot_column(name, i) for name in names for i in range(1, MAX_SLOTS + 1)]
+
+
 def _payload_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in STATION_KEY]
 
@@ -60,7 +69,7 @@ def current_rows(stations: DataFrame, keep_first: bool = False, columns: list[st
 
 def latest_station_rows(stations: DataFrame) -> DataFrame:
     """The key, delivering file and arrival time of each station's current row."""
-    return current_rows(stations).select(*STATION_KEY, "source_file", "received_at", F.col("versions").cast("long"))
+    return current_rows(stations, columns=[]).select(*STATION_KEY, "source_file", "received_at", F.col("versions").cast("long"))
 
 
 def station_revisions(stations: DataFrame) -> DataFrame:

@@ -147,6 +147,13 @@ def contest_view(store: WarehouseStore) -> DataFrame:
     )
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on key columns that may be null on both sides: candidates without a given name are candidates too."""
+    renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    condition = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, condition, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def incoming_candidates(long: DataFrame) -> DataFrame:
     """Distinct incoming (last_name, first_name), with the party and year of their earliest
     (year, round) row that has a party (ties to the smallest label)."""
@@ -169,7 +176,7 @@ def resolve_candidate_ids(incoming: DataFrame, existing: DataFrame) -> DataFrame
         fold_name(F.col("first_name")).alias("_ff"),
     )
     keyed = incoming.withColumns({"_fl": fold_name(F.col("last_name")), "_ff": fold_name(F.col("first_name"))})
-    joined = keyed.join(stored, ["_fl", "_ff"], "left")
+    joined = join_null_safe(keyed, stored, ["_fl", "_ff"], "left")
     grouped = joined.groupBy("last_name", "first_name").agg(
         F.count("_cid").cast("long").alias("matches"), F.max("_cid").alias("_any")
     )
@@ -186,7 +193,7 @@ def added_candidates(long: DataFrame, existing: DataFrame) -> DataFrame:
     """Incoming candidates with no stored match and a party: fresh ids above the stored maximum."""
     cands = incoming_candidates(long)
     outcome = resolve_candidate_ids(cands.select("last_name", "first_name"), existing)
-    new = cands.join(outcome.filter(F.col("outcome") == "new"), ["last_name", "first_name"], "inner").filter(
+    new = join_null_safe(cands, outcome.filter(F.col("outcome") == "new"), ["last_name", "first_name"]).filter(
         F.col("party_label").isNotNull()
     )
     start = max_id(existing, "candidate_id")
@@ -213,14 +220,16 @@ def unresolved_votes(long: DataFrame, existing: DataFrame) -> DataFrame:
     """Input rows whose candidate cannot be loaded: 'ambiguous' match, or 'no_party' for a
     new candidate without a party in any input row."""
     cands = incoming_candidates(long)
-    outcome = resolve_candidate_ids(cands.select("last_name", "first_name"), existing).join(
-        cands.select("last_name", "first_name", F.col("party_label").alias("_party")), ["last_name", "first_name"]
+    outcome = join_null_safe(
+        resolve_candidate_ids(cands.select("last_name", "first_name"), existing),
+        cands.select("last_name", "first_name", F.col("party_label").alias("_party")),
+        ["last_name", "first_name"],
     )
     reason = F.when(F.col("outcome") == "ambiguous", "ambiguous").when(
         (F.col("outcome") == "new") & F.col("_party").isNull(), "no_party"
     )
     rejected = outcome.select("last_name", "first_name", reason.alias("reason")).filter(F.col("reason").isNotNull())
-    return long.join(rejected, ["last_name", "first_name"], "inner").select(
+    return join_null_safe(long, rejected, ["last_name", "first_name"]).select(
         *CONTEST_KEY, "last_name", "first_name", "votes", "reason"
     )
 
@@ -237,11 +246,11 @@ def load_candidates(store: WarehouseStore, long: DataFrame) -> None:
     store.create(["candidates"])
     added = added_candidates(long, candidate_view(store))
     # Two new spellings equal up to case, accents and trailing spaces are one
-    # person: store one of them (the smallest name), so that later loads
-    # resolve both spellings to that single row instead of finding two.
+    # person: store the earliest of them (then the smallest name), so that later
+    # loads resolve both spellings to that single row instead of finding two.
     folded = added.withColumns({"_fl": fold_name(F.col("last_name")), "_ff": fold_name(F.col("first_name"))})
     single = folded.groupBy("_fl", "_ff").agg(
-        F.min_by(F.struct(*added.columns), F.struct("last_name", "first_name")).alias("_row")
+        F.min_by(F.struct(*added.columns), F.struct("first_year", "last_name", "first_name")).alias("_row")
     ).select("_row.*")
     store.append("candidates", single.join(store.read("parties"), "party_label", "inner"))
 
@@ -258,7 +267,7 @@ def resolved_votes(store: WarehouseStore, long: DataFrame) -> DataFrame:
     outcome = resolve_candidate_ids(long.select("last_name", "first_name").distinct(), candidate_view(store))
     matched = outcome.filter(F.col("outcome") == "matched").select("last_name", "first_name", "candidate_id")
     contests = contest_view(store).select(*CONTEST_KEY, "contest_id")
-    rows = long.join(matched, ["last_name", "first_name"], "inner").join(contests, CONTEST_KEY, "inner")
+    rows = join_null_safe(long, matched, ["last_name", "first_name"]).join(contests, CONTEST_KEY, "inner")
     return rows.groupBy("candidate_id", "contest_id").agg(
         F.coalesce(F.sum("votes"), F.lit(0)).cast("long").alias("votes")
     )

@@ -10,6 +10,11 @@ from ballotlake.operators import stations as st
 from ballotlake.sources.tables import Tables
 
 
+def _current(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
+    """Current station rows with their key, delivery and only these columns, so that no other is read."""
+    return st.current_rows(Tables(spark, base).pres_stations, columns=columns)
+
+
 def latest_station_rows(spark: SparkSession, base: str) -> DataFrame:
     """One current row per station and how many distinct versions arrived."""
     return st.latest_station_rows(Tables(spark, base).pres_stations)
@@ -37,7 +42,7 @@ def filter_area(spark: SparkSession, base: str, pattern: str = "capitale") -> Da
 
 def check_station_balances(spark: SparkSession, base: str) -> DataFrame:
     """Current stations breaking a ballot identity, with their flags."""
-    return st.check_station_balances(st.current_rows(Tables(spark, base).pres_stations))
+    return st.check_station_balances(_current(spark, base, [*st.TURNOUT_COLUMNS, "abstentions", "exprimes", "blancs", "nuls", *st.slot_columns("nom", "voix")]))
 
 
 def quarantine_station_balances(spark: SparkSession, base: str, passed_output: str, quarantine_output: str) -> None:
@@ -49,27 +54,27 @@ def quarantine_station_balances(spark: SparkSession, base: str, passed_output: s
 
 def check_station_percentages(spark: SparkSession, base: str) -> DataFrame:
     """Parsed against expected percentage of registered per filled slot."""
-    return st.check_station_percentages(st.current_rows(Tables(spark, base).pres_stations))
+    return st.check_station_percentages(_current(spark, base, ["inscrits", *st.slot_columns("nom", "voix", "pct_voix_ins")]))
 
 
 def station_turnout_outliers(spark: SparkSession, base: str) -> DataFrame:
     """Stations more than three deviations from their district's mean turnout."""
-    return st.station_turnout_outliers(st.current_rows(Tables(spark, base).pres_stations))
+    return st.station_turnout_outliers(_current(spark, base, st.TURNOUT_COLUMNS))
 
 
 def approx_turnout_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate turnout deciles and median per department and round."""
-    return st.approx_turnout_quantiles(st.current_rows(Tables(spark, base).pres_stations))
+    return st.approx_turnout_quantiles(_current(spark, base, st.TURNOUT_COLUMNS))
 
 
 def sample_stations_for_audit(spark: SparkSession, base: str, fraction: str = "0.01", seed: int = 42) -> DataFrame:
     """A reproducible one-per-cent stratified sample of current stations."""
-    return st.sample_stations_for_audit(st.current_rows(Tables(spark, base).pres_stations), fraction, seed)
+    return st.sample_stations_for_audit(_current(spark, base, []), fraction, seed)
 
 
 def presidential_candidate_rows(spark: SparkSession, base: str) -> DataFrame:
     """One row per current station and filled candidate slot."""
-    return st.presidential_candidate_rows(st.current_rows(Tables(spark, base).pres_stations))
+    return st.presidential_candidate_rows(_current(spark, base, st.slot_columns("no_panneau", "sexe", "nom", "prenom", "voix")))
 
 
 def parse_district_labels(spark: SparkSession, base: str) -> DataFrame:

@@ -12,7 +12,7 @@ from ballotlake.plans.results import union_results
 from ballotlake.schemas import CONTEST_KEY
 from ballotlake.session import fresh_folder
 from ballotlake.sources.tables import Tables
-from ballotlake.sources.warehouse_store import WarehouseStore, run_together
+from ballotlake.sources.warehouse_store import WarehouseStore, path_exists, run_together
 
 REJECTS = "rejected_votes"
 VIOLATIONS = "violations"
@@ -41,13 +41,25 @@ def load_into(store: WarehouseStore, long: DataFrame, prior: DataFrame | None =
     run_together([candidates, lambda: wh.load_contests(store, long)])
     run_together([
         lambda: wh.load_votes(store, long),
-        lambda: wh.unresolved_votes(long, wh.candidate_view(store)).write.mode("overwrite").parquet(store.path(REJECTS)),
+        lambda: keep_rejects(store, long),
     ])
     wh.warehouse_violations(store).write.mode("overwrite").parquet(store.path(VIOLATIONS))
     long.unpersist()
     return wh.loaded_facts(store)
 
 
+def keep_rejects(store: WarehouseStore, long: DataFrame) -> None:
+    """Bring the reject table up to date: rows of this load replace earlier ones of the same contest and candidate."""
+    rejects = wh.unresolved_votes(long, wh.candidate_view(store))
+    if path_exists(store.spark, store.path(REJECTS)):
+        key = [*CONTEST_KEY, "last_name", "first_name"]
+        before = store.spark.read.schema(rejects.schema).parquet(store.path(REJECTS))
+        rejects = rejects.unionByName(wh.join_null_safe(before, long.select(*key).distinct(), key, "left_anti"))
+    staged = fresh_folder(store.spark, "rejects") + "/rows"
+    rejects.write.parquet(staged)
+    store.spark.read.schema(rejects.schema).parquet(staged).write.mode("overwrite").parquet(store.path(REJECTS))
+
+
 def run_load_warehouse(spark: SparkSession, base: str, warehouse_root: str, area: str = DEFAULT_AREA) -> DataFrame:
     """Entry point: clean both election types of ``base`` and load them into ``warehouse_root``."""
     store = WarehouseStore(spark, warehouse_root)
@@ -127,9 +139,11 @@ def election_facts_full(spark: SparkSession, base: str, area: str = DEFAULT_AREA
 
 
 def split_by_round(spark: SparkSession, base: str, round_number: int = 1, area: str = DEFAULT_AREA) -> DataFrame:
-    """The full facts of one round without the round column."""
-    facts = election_facts_full(spark, base, area)
-    return facts.filter(F.col("election_round") == round_number).drop("election_round")
+    """Write the full facts as one table per round to a new folder and return one round's table, without the round column."""
+    facts, output = election_facts_full(spark, base, area), fresh_folder(spark, "facts-by-round")
+    write_split_by_round(facts, output)
+    rounds = spark.read.schema(facts.schema).parquet(output)
+    return rounds.filter(F.col("election_round") == round_number).select(*[c for c in facts.columns if c != "election_round"])
 
 
 def write_split_by_round(facts: DataFrame, output: str) -> None:
