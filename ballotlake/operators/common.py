@@ -1,4 +1,4 @@
-"""Shared building blocks: size-checked broadcasts and exact ranks without hot tasks."""
+"""Shared building blocks: seeded order keys and exact ranks without hot tasks."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup may have to be shipped whole to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup for a broadcast join when it has at most ``limit`` rows.
-
-    The row count is measured (a cheap job over a lookup table), so the hint
-    is only given to a side whose size is known; a larger side is returned
-    unchanged and Spark plans a shuffle join (or AQE converts it at run time).
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def seeded_hash(seed: int, cols: Sequence[str | Column]) -> Column:
     """A 64-bit pseudo-random ordering key that depends only on the seed and the row's key."""
     return F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])

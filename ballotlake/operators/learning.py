@@ -18,22 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotlake.operators.common import rank_within, seeded_hash
+from ballotlake.session import checkpoint_root
 
 KEY = ["district_code", "party_label"]
 TARGET = "winning_party"
 UNKNOWN = "Unknown"
 MODEL_NAMES = ["Logistic Regression", "Random Forest", "Boosted Trees"]
-# Most classes whose labels are brought to the Spark driver.
-CLASS_LIMIT = 1_000
-# Design-table rows per partition when fitting. Tree learners run several jobs
-# per round over every partition, so a table of a few hundred rows is fitted
-# in one task, and a large one in partitions of about this many rows.
-ROWS_PER_FIT_PARTITION = 200_000
-
-
-def fit_partitions(n_rows: int) -> int:
-    """Partitions for fitting a model on ``n_rows`` rows."""
-    return max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
 
 
 def labelled(train: DataFrame, target: str = TARGET) -> DataFrame:
@@ -42,11 +32,8 @@ def labelled(train: DataFrame, target: str = TARGET) -> DataFrame:
 
 
 def class_sizes(train: DataFrame, target: str = TARGET) -> dict[str, int]:
-    """Rows per class (a tiny, size-checked collect: one row per class)."""
-    rows = labelled(train, target).groupBy(target).count().limit(CLASS_LIMIT + 1).collect()
-    if len(rows) > CLASS_LIMIT:
-        raise ValueError("too many classes")
-    return {r[0]: int(r[1]) for r in rows}
+    """Rows per class: one row per class comes back, as every model keeps an entry per class too."""
+    return {r[0]: int(r[1]) for r in labelled(train, target).groupBy(target).count().collect()}
 
 
 def class_counts(train: DataFrame, target: str = TARGET) -> DataFrame:
@@ -223,7 +210,14 @@ def majority_baseline_scores(train: DataFrame, target: str = TARGET) -> DataFram
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Model sizes; the defaults are the full-size models."""
+    """Model sizes; the defaults are the full-size models.
+
+    ``max_bins`` is the number of split points that the tree models try per
+    feature. ``partitions`` is the number of parts in which the training rows
+    are fitted: tree models run several jobs per round over each part, so the
+    default suits tables with one row per district and party; raise it for
+    tables that do not fit one task. Tree samples depend on it.
+    """
 
     lr_max_iter: int = 2000
     rf_trees: int = 400
@@ -233,6 +227,8 @@ class ModelSettings:
     gbt_depth: int = 6
     gbt_subsample: float = 0.9
     gbt_feature_fraction: str = "0.9"
+    max_bins: int = 256
+    partitions: int = 1
     parallelism: int = 16
 
 
@@ -259,6 +255,7 @@ def make_estimator(name: str, n_train: int, n_classes: int, seed: int, settings:
             numTrees=settings.rf_trees,
             maxDepth=settings.rf_max_depth,
             featureSubsetStrategy="sqrt",
+            maxBins=settings.max_bins,
             weightCol="weight",
             seed=seed,
         )
@@ -269,6 +266,7 @@ def make_estimator(name: str, n_train: int, n_classes: int, seed: int, settings:
             maxDepth=settings.gbt_depth,
             subsamplingRate=settings.gbt_subsample,
             featureSubsetStrategy=settings.gbt_feature_fraction,
+            maxBins=settings.max_bins,
             seed=seed,
         )
         return gbt if n_classes <= 2 else OneVsRest(classifier=gbt)
@@ -298,8 +296,9 @@ def fit_and_predict(name: str, train: DataFrame, test: DataFrame, classes: list[
     n = sum(sizes.values())
     weights = {c: n / (len(sizes) * s) for c, s in sizes.items()}
     prep = fit_preprocessing(train, numeric_features(train, target))
-    design_train = _design(train, prep, classes, weights, target).coalesce(fit_partitions(n)).cache()
+    design_train = _design(train, prep, classes, weights, target).coalesce(settings.partitions).cache()
     model = make_estimator(name, n, len(classes), seed, settings).fit(design_train)
+    design_train.unpersist()
     predicted = model.transform(_design(test, prep, classes, weights, target))
     names = F.array(*[F.lit(c) for c in classes])
     prob = (
@@ -326,7 +325,8 @@ def out_of_fold_predictions(train: DataFrame, seed: int = 42, max_folds: int = 5
     settings = settings or ModelSettings()
     models = models or MODEL_NAMES
     sizes = class_sizes(train, target)
-    folded = stratified_folds(train, seed, max_folds, target).coalesce(fit_partitions(sum(sizes.values()))).cache()
+    checkpoint_root(train.sparkSession)
+    folded = stratified_folds(train, seed, max_folds, target).coalesce(settings.partitions).checkpoint()
     classes = sorted(sizes)
     k = int(folded.agg(F.max("fold")).collect()[0][0]) + 1
     # Boosting runs the most jobs per fit, so its fits are started first.
@@ -354,7 +354,8 @@ def holdout_predictions(train: DataFrame, test_size: str | float = "0.25", seed:
     settings = settings or ModelSettings()
     models = models or MODEL_NAMES
     sizes = class_sizes(train, target)
-    split = stratified_split(train, test_size, seed, target).coalesce(fit_partitions(sum(sizes.values()))).cache()
+    checkpoint_root(train.sparkSession)
+    split = stratified_split(train, test_size, seed, target).coalesce(settings.partitions).checkpoint()
     classes = sorted(sizes)
     part_train = split.filter(F.col("part") == "train").drop("part")
     part_test = split.filter(F.col("part") == "test").drop("part")

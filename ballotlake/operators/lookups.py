@@ -1,20 +1,21 @@
-"""Lookups: family-name spelling fixes, party by family name and party by full name."""
+"""Lookups: family-name spelling fixes, party by family name and party by full name.
+
+The lookup joins carry no broadcast hint: Spark broadcasts a lookup whose size in bytes is under
+``spark.sql.autoBroadcastJoinThreshold``, by its file statistics or at run time, and shuffles a larger one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotlake.operators.common import small_side
-
 
 def apply_aliases(df: DataFrame, aliases: DataFrame, column: str = "last_name") -> DataFrame:
     """Replace ``column`` by the alias's canonical spelling on an exact, whole-value match.
 
-    One pass, no chains: a canonical value is never looked up again. The
-    alias table is a fixed, small lookup and is broadcast after a size check.
+    One pass, no chains: a canonical value is never looked up again.
     """
-    fixes = small_side(aliases.select(F.col("variant").alias("_variant"), F.col("canonical").alias("_canonical")))
+    fixes = aliases.select(F.col("variant").alias("_variant"), F.col("canonical").alias("_canonical"))
     return (
         df.join(fixes, df[column] == fixes["_variant"], "left")
         .withColumn(column, F.coalesce(F.col("_canonical"), F.col(column)))
@@ -24,7 +25,7 @@ def apply_aliases(df: DataFrame, aliases: DataFrame, column: str = "last_name")
 
 def harmonize_names(names: DataFrame, aliases: DataFrame) -> DataFrame:
     """For distinct family names: their canonical spelling and whether it changed."""
-    fixes = small_side(aliases.select(F.col("variant").alias("_variant"), F.col("canonical").alias("_canonical")))
+    fixes = aliases.select(F.col("variant").alias("_variant"), F.col("canonical").alias("_canonical"))
     return (
         names.select("last_name")
         .distinct()
@@ -39,9 +40,7 @@ def harmonize_names(names: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def attach_surname_party(df: DataFrame, surnames: DataFrame, column: str = "last_name") -> DataFrame:
     """Add ``party_label`` from the family-name lookup; a miss gives null."""
-    lookup = small_side(
-        surnames.select(F.col("last_name").alias("_sp_name"), F.col("party_label").alias("_sp_label"))
-    )
+    lookup = surnames.select(F.col("last_name").alias("_sp_name"), F.col("party_label").alias("_sp_label"))
     return (
         df.join(lookup, df[column] == lookup["_sp_name"], "left")
         .withColumn("party_label", F.col("_sp_label"))
@@ -56,34 +55,11 @@ def distinct_party_lookup(party_lookup: DataFrame) -> DataFrame:
 
 def attach_full_name_party(df: DataFrame, party_lookup: DataFrame, name_col: str = "lookup_name") -> DataFrame:
     """Add ``party_label`` by exact full-name match; a miss gives null."""
-    lookup = small_side(
-        distinct_party_lookup(party_lookup).select(
-            F.col("full_name").alias("_pl_name"), F.col("party_label").alias("_pl_label")
-        )
+    lookup = distinct_party_lookup(party_lookup).select(
+        F.col("full_name").alias("_pl_name"), F.col("party_label").alias("_pl_label")
     )
     return (
         df.join(lookup, df[name_col] == lookup["_pl_name"], "left")
         .withColumn("party_label", F.col("_pl_label"))
         .drop("_pl_name", "_pl_label")
     )
-
-
-# Most alias pairs that are inlined into a query as a map literal.
-ALIAS_MAP_LIMIT = 10_000
-
-
-def alias_map(aliases: DataFrame, limit: int = ALIAS_MAP_LIMIT):
-    """The alias table as a ``map<variant, canonical>`` literal column, or None when empty.
-
-    Used where the fix must apply inside an array expression. The table is a
-    fixed lookup; its size is checked before it is brought to the Spark driver.
-    """
-    pairs = aliases.select("variant", "canonical").limit(limit + 1).collect()
-    if len(pairs) > limit:
-        raise ValueError(f"alias table has more than {limit} rows; use apply_aliases instead")
-    if not pairs:
-        return None
-    flat = []
-    for variant, canonical in pairs:
-        flat += [F.lit(variant), F.lit(canonical)]
-    return F.create_map(*flat)

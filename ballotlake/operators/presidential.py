@@ -215,6 +215,25 @@ def district_wide(stations: DataFrame, aliases: DataFrame, surnames: DataFrame,
     )
 
 
+def with_row_index(wide: DataFrame) -> DataFrame:
+    """Number a round's districts 0, 1, 2, ... by the text of their ordinal (10e, 11e, ..., 1e, 2e, ...)."""
+    ordinal = F.concat(F.col("district_code").cast("string"), F.lit("e"))
+    place = F.row_number().over(Window.partitionBy("election_year", "election_round").orderBy(ordinal))
+    return wide.withColumn("row_index", (place - 1).cast("long"))
+
+
+def long_from_wide(wide: DataFrame) -> DataFrame:
+    """One row per filled candidate slot of wide results: the long shape, with the line's row index."""
+    slots = sum(c.startswith("last_name_") for c in wide.columns)
+    fields = {"last_name": "last_name", "first_name": "first_name", "party": "party_label", "votes": "votes"}
+    candidates = F.array(*[F.struct(*[F.col(f"{c}_{i}").alias(name) for c, name in fields.items()]) for i in range(1, slots + 1)])
+    filled = wide.select("*", F.inline(F.filter(candidates, lambda s: s["last_name"].isNotNull())))
+    return filled.select(
+        F.lit(PRESIDENTIAL).alias("election_type"), "election_year", "election_round", "district_code", "last_name", "first_name",
+        "party_label", "registered", "voters", "valid", "blank_null", "votes", "row_index",
+    )
+
+
 def parse_district_labels(stations: DataFrame) -> DataFrame:
     """Distinct district labels with the number read from them and whether it matches the code."""
     from ballotlake.functions.names import parse_district_code

@@ -37,87 +37,57 @@ def profile_table(df: DataFrame, scopes: Mapping[str, Column | None]) -> DataFra
     return counts.select(F.inline(F.array(*entries)))
 
 
-def correlation_matrix(wide: DataFrame, group_cols: list[str], columns: list[str]) -> DataFrame:
-    """Sample Pearson correlation of every ordered pair of ``columns`` within each group.
-
-    All covariances and variances come from one grouped aggregation
-    (``covar_samp`` and ``var_samp`` are combined map-side), so the cost is a
-    single pass whatever the number of rows. A column that is constant in a
-    group, or a group with fewer than two rows, gives null; a column with
-    itself gives 1.0 when it varies.
+def correlation_matrix(values: DataFrame, group_cols: list[str], row_cols: list[str], names: list[str]) -> DataFrame:
+    """Sample Pearson correlation of every ordered pair of ``names`` within each group.
+
+    ``values`` is in long form: one (group, row, name, value) line per whole-number
+    value, 0 where a line is absent. Sums of products are exact decimals, so
+    the order of rows cannot change a result. A name that is constant in a
+    group, or a group with fewer than two rows, gives null; a name with itself
+    gives 1.0 when it varies.
     """
-    aggs = []
-    n = len(columns)
-    for i in range(n):
-        aggs.append(F.var_samp(F.col(columns[i]).cast("double")).alias(f"_v{i}"))
-        for j in range(i + 1, n):
-            aggs.append(F.covar_samp(F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")).alias(f"_c{i}_{j}"))
-    moments = wide.groupBy(*group_cols).agg(*aggs)
-
-    def corr(i: int, j: int) -> Column:
-        vi, vj = F.col(f"_v{i}"), F.col(f"_v{j}")
-        if i == j:
-            return F.when(vi > 0, F.lit(1.0))
-        cov = F.col(f"_c{min(i, j)}_{max(i, j)}")
-        return F.when((vi > 0) & (vj > 0), cov / F.sqrt(vi * vj))
-
-    pairs = [
-        F.struct(F.lit(columns[i]).alias("column_a"), F.lit(columns[j]).alias("column_b"), corr(i, j).alias("correlation"))
-        for i in range(n)
-        for j in range(n)
-    ]
-    return moments.select(*group_cols, F.inline(F.array(*pairs)))
-
-
-# Most distinct party labels that become pivoted columns.
-PIVOT_LABEL_LIMIT = 1_000
+    whole = values.withColumn("value", F.col("value").cast("decimal(18,0)")).filter(F.col("value") != 0)
+    sums = whole.groupBy(*group_cols, "name").agg(
+        F.sum("value").alias("s"), F.sum(F.col("value") * F.col("value")).alias("ss")
+    )
+    keys = [*group_cols, *row_cols]
+    left = whole.select(*keys, F.col("name").alias("column_a"), F.col("value").alias("_a"))
+    right = whole.select(*keys, F.col("name").alias("column_b"), F.col("value").alias("_b"))
+    products = left.join(right, keys).groupBy(*group_cols, "column_a", "column_b").agg(
+        F.sum(F.col("_a") * F.col("_b")).alias("_ab")
+    )
+    # The grid of names is as large as the result.
+    labels = F.array(*[F.lit(n) for n in names])
+    groups = values.groupBy(*group_cols).agg(F.count_distinct(F.struct(*row_cols)).alias("_n"))
+    grid = groups.withColumn("column_a", F.explode(labels)).withColumn("column_b", F.explode(labels))
+    for side in ("a", "b"):
+        one = sums.select(*group_cols, F.col("name").alias(f"column_{side}"), F.col("s").alias(f"_s{side}"), F.col("ss").alias(f"_ss{side}"))
+        grid = grid.join(one, [*group_cols, f"column_{side}"], "left")
+    full = grid.join(products, [*group_cols, "column_a", "column_b"], "left").fillna(0)
 
+    def spread(xy: str, x: str, y: str) -> Column:
+        """n times the sum of products less the product of sums: n (n - 1) covariances."""
+        return (F.col("_n") * F.col(xy) - F.col(x) * F.col(y)).cast("double")
 
-def distinct_values(df: DataFrame, column: str, limit: int = PIVOT_LABEL_LIMIT) -> list:
-    """Sorted distinct non-null values of a low-cardinality column, checked against ``limit``."""
-    rows = df.select(column).filter(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values; too many to pivot")
-    return sorted(r[0] for r in rows)
+    va, vb = spread("_ssa", "_sa", "_sa"), spread("_ssb", "_sb", "_sb")
+    correlation = F.when(F.col("column_a") == F.col("column_b"), 1.0).otherwise(spread("_ab", "_sa", "_sb") / F.sqrt(va) / F.sqrt(vb))
+    return full.select(*group_cols, "column_a", "column_b", F.when((va > 0) & (vb > 0), correlation).alias("correlation"))
 
 
 def district_correlations(pres_long: DataFrame) -> DataFrame:
     """Correlations between district-result columns per presidential year and round.
 
-    Districts are pivoted to one row each with their counts, abstentions and
-    the summed votes of every party label (absent party 0, null party left out).
+    A district's columns are its counts, abstentions and the summed votes of
+    every party label (absent party 0, null party left out).
     """
-    keys = ["election_year", "election_round", "district_code"]
-    base = pres_long.groupBy(*keys).agg(
-        F.max("registered").alias("registered"),
-        F.max("voters").alias("voters"),
-        F.max("valid").alias("valid"),
-        F.max("blank_null").alias("blank_null"),
-    ).withColumn("abstentions", F.col("registered") - F.col("voters"))
-    labels = distinct_values(pres_long, "party_label")
-    numeric = ["registered", "voters", "valid", "blank_null", "abstentions"]
-    if labels:
-        parties = (
-            pres_long.filter(F.col("party_label").isNotNull())
-            .groupBy(*keys)
-            .pivot("party_label", labels)
-            .agg(F.sum("votes"))
-        )
-        renamed = parties.select(*keys, *[F.col(f"`{lab}`").alias(f"_party_{k}") for k, lab in enumerate(labels)])
-        base = base.join(renamed, keys, "left")
-    wide = base.select(
-        *keys,
-        *numeric,
-        *[F.coalesce(F.col(f"_party_{k}"), F.lit(0)).alias(f"_party_{k}") for k in range(len(labels))],
-    )
-    cols = numeric + [f"_party_{k}" for k in range(len(labels))]
-    names = numeric + labels
-    matrix = correlation_matrix(wide, ["election_year", "election_round"], cols)
-    mapping = F.create_map(*[x for c, nme in zip(cols, names) for x in (F.lit(c), F.lit(nme))])
-    return matrix.select(
-        "election_year",
-        "election_round",
-        mapping[F.col("column_a")].alias("column_a"),
-        mapping[F.col("column_b")].alias("column_b"),
-        "correlation",
-    )
+    group, counts = ["election_year", "election_round"], ["registered", "voters", "valid", "blank_null"]
+    totals = pres_long.groupBy(*group, "district_code").agg(*[F.max(c).alias(c) for c in counts])
+    totals = totals.withColumn("abstentions", F.col("registered") - F.col("voters"))
+    counts = [*counts, "abstentions"]
+    parties = pres_long.filter(F.col("party_label").isNotNull()).groupBy(
+        *group, "district_code", F.col("party_label").alias("name")
+    ).agg(F.sum("votes").alias("value"))
+    values = totals.unpivot([*group, "district_code"], counts, "name", "value").unionByName(parties)
+    # The result has one row per pair of labels, so the labels themselves are few.
+    labels = [r[0] for r in parties.select("name").distinct().orderBy("name").collect()]
+    return correlation_matrix(values, group, ["district_code"], counts + labels)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ballotlake.functions.ratios import safe_ratio, turnout, vote_share
 from ballotlake.functions.names import strip_spaces
-from ballotlake.operators.lookups import alias_map
-from ballotlake.operators.stations import current_rows, slot_structs
-from ballotlake.schemas import CONTEST_KEY, MAX_SLOTS, slot_column
+from ballotlake.operators.lookups import apply_aliases
+from ballotlake.operators.stations import current_rows, slot_columns, slot_structs
+from ballotlake.schemas import CONTEST_KEY, STATION_KEY
 
 
 def union_results(*frames: DataFrame) -> DataFrame:
@@ -29,6 +29,28 @@ def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
     return df.orderBy(*order_by).limit(n)
 
 
+def numbered_results(long: DataFrame) -> DataFrame:
+    """Long results with ``position``: each row's place in its round by district, family name and given name.
+
+    Rows are numbered inside their district, and each district starts after
+    the rows of those before it, so no task sorts a whole round. Nulls come
+    before any text.
+    """
+    sizes = long.groupBy(*CONTEST_KEY).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*CONTEST_KEY[:3]).orderBy("district_code").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*CONTEST_KEY, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(*CONTEST_KEY).orderBy("last_name", "first_name"))
+    return long.withColumn("position", place).join(starts, CONTEST_KEY).select(
+        *long.columns, (F.col("_start") + F.col("position")).alias("position")
+    )
+
+
+def registered_percentage(long: DataFrame) -> DataFrame:
+    """Long results with ``pct_registered``: votes per hundred registered voters, rounded half up to two decimals."""
+    votes, registered = F.col("votes").cast("decimal(12,0)"), F.nullif("registered", F.lit(0)).cast("decimal(12,0)")
+    return long.withColumn("pct_registered", F.round(votes * 100 / registered, 2).cast("decimal(18,2)"))
+
+
 def contest_statistics(long: DataFrame) -> DataFrame:
     """One row per contest with its ballot counts, candidate rows and total votes."""
     return long.groupBy(*CONTEST_KEY).agg(
@@ -104,36 +126,39 @@ def latest_year(results: DataFrame, election_type: str) -> DataFrame:
     return results.filter(F.col("election_type") == election_type).agg(F.max("election_year").alias("election_year"))
 
 
+def final_round_winners(results: DataFrame) -> DataFrame:
+    """Winner of each district's final round in every election year of one type.
+
+    Ties on the share go to the smallest party label; the margin is the
+    winner's share minus the runner-up's (the winner's share when alone). The
+    ranking window holds one district's parties.
+    """
+    district = ["election_year", "district_code"]
+    last = results.withColumn("final_round", F.max("election_round").over(Window.partitionBy(*district))).filter(
+        F.col("election_round") == F.col("final_round")
+    )
+    order = Window.partitionBy(*district).orderBy(F.col("vote_share").desc(), F.col("party_label").asc_nulls_last())
+    ranked = last.withColumns({"_pos": F.row_number().over(order), "_runner_up": F.lead("vote_share", 1, 0.0).over(order)})
+    return ranked.filter(F.col("_pos") == 1).select(
+        *district,
+        "final_round",
+        F.col("party_label").alias("winner"),
+        "vote_share",
+        "turnout",
+        (F.col("vote_share") - F.col("_runner_up")).alias("margin"),
+    )
+
+
 def district_winners(results: DataFrame, election_type: str = "Presidentielle") -> DataFrame:
     """Winner of each district's final round in the latest election of a type.
 
-    Ties on the share go to the smallest party label; the margin is the
-    winner's share minus the runner-up's (the winner's share when alone).
     The latest year is chosen by a semi join with a one-row aggregate, so no
-    value travels through the Spark driver; the ranking window holds one
-    district's parties.
+    value travels through the Spark driver.
     """
     typed = results.filter(F.col("election_type") == election_type)
     latest = typed.join(latest_year(results, election_type), "election_year", "left_semi")
-    finals = final_round(latest).select("election_year", "district_code", "final_round")
-    last = latest.join(finals, ["election_year", "district_code"], "inner").filter(
-        F.col("election_round") == F.col("final_round")
-    )
-    order = Window.partitionBy("district_code").orderBy(
-        F.col("vote_share").desc(), F.col("party_label").asc_nulls_last()
-    )
-    top = last.withColumn("_pos", F.row_number().over(order)).filter(F.col("_pos") <= 2)
-
-    def at(pos: int, c: str):
-        return F.max(F.when(F.col("_pos") == pos, F.col(c)))
-
-    return top.groupBy("district_code").agg(
-        F.max("election_year").alias("election_year"),
-        F.max("final_round").alias("final_round"),
-        at(1, "party_label").alias("winner"),
-        at(1, "vote_share").alias("vote_share"),
-        at(1, "turnout").alias("turnout"),
-        (at(1, "vote_share") - F.coalesce(at(2, "vote_share"), F.lit(0.0))).alias("margin"),
+    return final_round_winners(latest).select(
+        "district_code", "election_year", "final_round", "winner", "vote_share", "turnout", "margin"
     )
 
 
@@ -192,51 +217,30 @@ def party_share_swing(results: DataFrame) -> DataFrame:
 def candidate_totals(stations: DataFrame, aliases: DataFrame) -> DataFrame:
     """National votes, stations and share of valid ballots per candidate and round.
 
-    Names are cleaned once per row inside its slot array (the alias table is a
-    size-checked map literal), so a candidate filling two slots of one station
-    counts that station once. Votes, stations and each round's valid ballots
-    come from one map-side-combined aggregation over the slot rows: the first
-    slot of every station (or an empty row for a station with no filled slot)
-    carries the station's valid ballots, and a window over the small
-    per-candidate result adds them up per round.
+    Slots are first summed per station and candidate, so that a candidate
+    filling two slots of one station counts that station once; the current rows
+    are already partitioned by station, so this step shuffles nothing while the
+    alias table is small enough to be broadcast. The first slot of every station
+    (or an empty row for a station with no filled slot) carries the station's
+    valid ballots, and a window over the small per-candidate result adds them
+    up per round.
     """
-    cols = ["exprimes"]
-    for i in range(1, MAX_SLOTS + 1):
-        cols += [slot_column(n, i) for n in ("nom", "prenom", "voix")]
-    current = current_rows(stations, columns=cols)
-    round_keys = ["election_year", "election_round"]
-    fixes = alias_map(aliases)
-
-    def named(s):
-        last = strip_spaces(s["nom"])
-        return F.struct(
-            F.coalesce(F.try_element_at(fixes, last), last).alias("last_name") if fixes is not None else last.alias("last_name"),
-            strip_spaces(s["prenom"]).alias("first_name"),
-            s["voix"].alias("voix"),
-        )
-
-    names = F.transform(F.filter(slot_structs(current), lambda s: s["nom"].isNotNull()), named)
-    with_names = current.select(*round_keys, "exprimes", names.alias("_names"))
-    flagged = F.transform(
-        F.col("_names"),
-        lambda s, i: F.struct(
-            s["last_name"].alias("last_name"),
-            s["first_name"].alias("first_name"),
-            s["voix"].alias("voix"),
-            (~F.exists(F.slice(F.col("_names"), 1, i), lambda t: (t["last_name"] == s["last_name"]) & (t["first_name"] == s["first_name"]))).alias("first_in_row"),
-        ),
-    )
-    slots = with_names.select(*round_keys, "exprimes", F.posexplode_outer(flagged)).select(
-        *round_keys,
-        F.col("col.last_name").alias("last_name"),
-        F.col("col.first_name").alias("first_name"),
-        F.col("col.voix").alias("voix"),
-        F.col("col.first_in_row").alias("first_in_row"),
+    current = current_rows(stations, columns=["exprimes", *slot_columns("nom", "prenom", "voix")])
+    filled = F.filter(slot_structs(current), lambda s: s["nom"].isNotNull())
+    slots = current.select(*STATION_KEY, "exprimes", F.posexplode_outer(filled)).select(
+        *STATION_KEY,
+        strip_spaces(F.col("col.nom")).alias("last_name"),
+        strip_spaces(F.col("col.prenom")).alias("first_name"),
+        F.coalesce(F.col("col.voix"), F.lit(0)).alias("voix"),
         F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, F.coalesce(F.col("exprimes"), F.lit(0))).alias("_valid_part"),
     )
-    totals = slots.groupBy(*round_keys, "last_name", "first_name").agg(
-        F.coalesce(F.sum(F.coalesce(F.col("voix"), F.lit(0))), F.lit(0)).cast("long").alias("votes"),
-        F.count_if("first_in_row").cast("long").alias("stations"),
+    per_station = apply_aliases(slots, aliases).groupBy(*STATION_KEY, "last_name", "first_name").agg(
+        F.sum("voix").alias("voix"), F.sum("_valid_part").alias("_valid_part")
+    )
+    round_keys = ["election_year", "election_round"]
+    totals = per_station.groupBy(*round_keys, "last_name", "first_name").agg(
+        F.sum("voix").cast("long").alias("votes"),
+        F.count(F.lit(1)).alias("stations"),
         F.sum("_valid_part").alias("_valid_part"),
     )
     # One row per round and candidate: the round window stays small.
@@ -287,16 +291,14 @@ def check_constraints(long: DataFrame, max_name_length: int = 100) -> DataFrame:
     """
     counts = ["registered", "voters", "valid", "blank_null", "votes"]
     rows = long.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in counts})
-    ident = [F.col(c) for c in CONTEST_KEY] + [F.col("last_name"), F.col("first_name")]
-
-    def row_rule(name: str, cond):
-        return rows.filter(cond).select(F.lit(name).alias("rule"), *ident)
-
-    negative = None
-    for c in counts:
-        neg = F.col(c) < 0
-        negative = neg if negative is None else negative | neg
     too_long = (F.length("last_name") > max_name_length) | (F.length("first_name") > max_name_length)
+    row_rules = {
+        "null_party": F.col("party_label").isNull(),
+        "name_too_long": too_long,
+        "negative_count": F.least(*counts) < 0,
+    }
+    broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in row_rules.items()]))
+    row_violations = rows.select(F.explode(broken).alias("rule"), *CONTEST_KEY, "last_name", "first_name")
     null_contest = [F.lit(None).cast(t).alias(c) for c, t in zip(CONTEST_KEY, ["string", "int", "int", "int"])]
     party_conflict = (
         rows.groupBy("last_name", "first_name")
@@ -315,10 +317,4 @@ def check_constraints(long: DataFrame, max_name_length: int = 100) -> DataFrame:
             F.lit(None).cast("string").alias("first_name"),
         )
     )
-    return (
-        row_rule("null_party", F.col("party_label").isNull())
-        .unionByName(row_rule("name_too_long", F.coalesce(too_long, F.lit(False))))
-        .unionByName(row_rule("negative_count", negative))
-        .unionByName(party_conflict)
-        .unionByName(contest_conflict)
-    )
+    return row_violations.unionByName(party_conflict).unionByName(contest_conflict)

@@ -9,10 +9,11 @@ distinct delivering files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotlake.functions.names import contains_ignoring_case
+from ballotlake.functions.ratios import turnout
 from ballotlake.schemas import MAX_SLOTS, STATION_KEY, slot_column
 
 
@@ -72,6 +73,23 @@ def latest_station_rows(stations: DataFrame) -> DataFrame:
     return current_rows(stations, columns=[]).select(*STATION_KEY, "source_file", "received_at", F.col("versions").cast("long"))
 
 
+def department_turnout_ranking(stations: DataFrame, marked: int = 10) -> DataFrame:
+    """Departments of each round placed by turnout from both ends, the first and last ``marked`` flagged.
+
+    Equal turnouts are placed by department code. The ranking window holds one
+    row per department of a round.
+    """
+    departments = current_rows(stations, columns=["inscrits", "votants"]).groupBy(
+        "election_year", "election_round", "code_departement"
+    ).agg(
+        F.coalesce(F.sum("inscrits"), F.lit(0)).alias("registered"), F.coalesce(F.sum("votants"), F.lit(0)).alias("voters")
+    ).withColumn("turnout", turnout(F.col("voters"), F.col("registered")))
+    one_round = Window.partitionBy("election_year", "election_round")
+    placed = departments.withColumn("rank", F.row_number().over(one_round.orderBy(F.desc("turnout"), "code_departement")))
+    both = placed.withColumn("bottom_rank", (F.count(F.lit(1)).over(one_round) + 1 - F.col("rank")).cast("int"))
+    return both.withColumns({"top_ten": F.col("rank") <= marked, "bottom_ten": F.col("bottom_rank") <= marked})
+
+
 def station_revisions(stations: DataFrame) -> DataFrame:
     """Stations delivered in more than one version, first against current version."""
     both = current_rows(stations, keep_first=True).filter(F.col("versions") > 1)

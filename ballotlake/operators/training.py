@@ -11,9 +11,6 @@ from ballotlake.functions.ratios import label_outcome
 from ballotlake.operators.results import party_results
 from ballotlake.schemas import MUNICIPAL, PRESIDENTIAL
 
-# Most distinct (type, year, round) combinations that may be brought to the Spark driver.
-ELECTION_LIMIT = 10_000
-
 
 @dataclass(frozen=True)
 class FeatureElection:
@@ -39,10 +36,8 @@ class TrainingPlan:
 
 
 def election_calendar(results: DataFrame) -> dict[str, dict[int, tuple[int, ...]]]:
-    """Years and the rounds held in each, per election type (a small, size-checked collect)."""
-    rows = results.select("election_type", "election_year", "election_round").distinct().limit(ELECTION_LIMIT + 1).collect()
-    if len(rows) > ELECTION_LIMIT:
-        raise ValueError("too many distinct elections to plan feature columns")
+    """Years and the rounds held in each, per election type (one row per round held, whatever the number of votes)."""
+    rows = results.select("election_type", "election_year", "election_round").distinct().collect()
     calendar: dict[str, dict[int, set]] = {}
     for t, y, r in rows:
         calendar.setdefault(t, {}).setdefault(y, set()).add(r)

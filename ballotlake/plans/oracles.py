@@ -306,9 +306,9 @@ c AS ({CANDIDATES}),
 r AS ({RESOLVE_CANDIDATE_IDS}),
 rej AS (SELECT r.last_name, r.first_name,
                CASE WHEN outcome = 'ambiguous' THEN 'ambiguous' WHEN outcome = 'new' AND c.party IS NULL THEN 'no_party' END AS reason
-        FROM r JOIN c USING (last_name, first_name))
+        FROM r JOIN c ON r.last_name IS NOT DISTINCT FROM c.last_name AND r.first_name IS NOT DISTINCT FROM c.first_name)
 SELECT l.election_type, l.election_year, l.election_round, l.district_code, l.last_name, l.first_name, l.votes, rej.reason
-FROM long l JOIN rej USING (last_name, first_name) WHERE rej.reason IS NOT NULL
+FROM long l JOIN rej ON l.last_name IS NOT DISTINCT FROM rej.last_name AND l.first_name IS NOT DISTINCT FROM rej.first_name WHERE rej.reason IS NOT NULL
 """
 
 # Vote facts of a load into an empty warehouse seeded with prior_candidates.
@@ -321,13 +321,13 @@ res AS (
            CASE WHEN r.outcome = 'matched' THEN p.last_name ELSE r.last_name END AS last_name,
            CASE WHEN r.outcome = 'matched' THEN p.first_name ELSE r.first_name END AS first_name,
            CASE WHEN r.outcome = 'matched' THEN p.party_label ELSE c.party END AS party_label
-    FROM r JOIN c USING (last_name, first_name) LEFT JOIN prior_candidates p ON p.candidate_id = r.candidate_id
+    FROM r JOIN c ON r.last_name IS NOT DISTINCT FROM c.last_name AND r.first_name IS NOT DISTINCT FROM c.first_name LEFT JOIN prior_candidates p ON p.candidate_id = r.candidate_id
     WHERE r.outcome = 'matched' OR (r.outcome = 'new' AND c.party IS NOT NULL))
 SELECT l.election_type, l.election_year, l.election_round, l.district_code, res.last_name, res.first_name,
        res.party_label, sum(l.votes)::BIGINT AS votes, max(l.registered) AS registered,
        max(l.registered) - max(l.voters) AS abstentions, max(l.voters) AS voters, max(l.valid) AS valid,
        max(l.blank_null) AS blank_null
-FROM long l JOIN res ON res.in_last = l.last_name AND res.in_first = l.first_name
+FROM long l JOIN res ON res.in_last IS NOT DISTINCT FROM l.last_name AND res.in_first IS NOT DISTINCT FROM l.first_name
 GROUP BY ALL
 """
 
@@ -376,6 +376,43 @@ SELECT district_code, max(election_year) AS election_year, max(final_round) AS f
 FROM ranked GROUP BY district_code
 """
 
+MUNICIPAL_DISTRICT_WINNERS = f"""
+WITH pr AS (SELECT * FROM ({PARTY_RESULTS}) WHERE election_type = 'Municipales'),
+last AS (SELECT * FROM pr QUALIFY election_round = max(election_round) OVER (PARTITION BY election_year, district_code)),
+ranked AS (SELECT *, row_number() OVER w AS pos, lead(vote_share, 1, 0.0) OVER w AS runner_up
+           FROM last WINDOW w AS (PARTITION BY election_year, district_code ORDER BY vote_share DESC, party_label))
+SELECT election_year, district_code, election_round AS final_round, party_label AS winner, vote_share, turnout,
+       vote_share - runner_up AS margin
+FROM ranked WHERE pos = 1
+"""
+
+RESULTS_PREVIEW = f"""
+SELECT *, row_number() OVER (PARTITION BY election_type, election_year, election_round
+                             ORDER BY district_code, last_name NULLS FIRST, first_name NULLS FIRST) AS position
+FROM ({UNION_RESULTS})
+"""
+
+EXPORT_LOCALE_CSV = f"""
+SELECT *, CASE WHEN registered <> 0 THEN round(votes::DECIMAL(18, 0) * 100 / registered, 2) END AS pct_registered
+FROM ({UNION_RESULTS})
+"""
+
+EXPORT_INDEXED_ROUNDS = f"""
+SELECT *, dense_rank() OVER (PARTITION BY election_year, election_round ORDER BY district_code || 'e') - 1 AS row_index
+FROM ({UNION_RESULTS}) WHERE election_type = 'Presidentielle'
+"""
+
+DEPARTMENT_TURNOUT_RANKING = f"""
+WITH {CURRENT},
+d AS (SELECT election_year, election_round, code_departement, sum(inscrits)::BIGINT AS registered, sum(votants)::BIGINT AS voters,
+             CASE WHEN sum(inscrits) > 0 THEN sum(votants) / sum(inscrits) ELSE 0.0 END AS turnout
+      FROM current GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY election_year, election_round ORDER BY turnout DESC, code_departement) AS rank,
+             row_number() OVER (PARTITION BY election_year, election_round ORDER BY turnout, code_departement DESC) AS bottom_rank
+      FROM d)
+SELECT *, rank <= 10 AS top_ten, bottom_rank <= 10 AS bottom_ten FROM r
+"""
+
 LAST_TWO_YEARS = f"""
 WITH y AS (SELECT DISTINCT election_type, election_year FROM ({LOADED})),
 r AS (SELECT *, row_number() OVER (PARTITION BY election_type ORDER BY election_year DESC) AS rn FROM y)
@@ -501,6 +538,11 @@ ASSEMBLED = {
     "party_results": PARTY_RESULTS,
     "final_round": FINAL_ROUND,
     "district_winners": DISTRICT_WINNERS,
+    "municipal_district_winners": MUNICIPAL_DISTRICT_WINNERS,
+    "results_preview": RESULTS_PREVIEW,
+    "export_locale_csv": EXPORT_LOCALE_CSV,
+    "export_indexed_rounds": EXPORT_INDEXED_ROUNDS,
+    "department_turnout_ranking": DEPARTMENT_TURNOUT_RANKING,
     "last_two_years": LAST_TWO_YEARS,
     "party_share_swing": PARTY_SHARE_SWING,
     "check_constraints": CHECK_CONSTRAINTS,

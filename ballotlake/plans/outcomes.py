@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballotlake.operators import results as res
 from ballotlake.plans.presidential import DEFAULT_AREA
 from ballotlake.plans.warehouse import load_warehouse
-from ballotlake.schemas import PRESIDENTIAL
+from ballotlake.schemas import MUNICIPAL, PRESIDENTIAL
 
 
 def party_results(spark: SparkSession, base: str, area: str = DEFAULT_AREA) -> DataFrame:
@@ -25,6 +26,11 @@ def district_winners(spark: SparkSession, base: str, area: str = DEFAULT_AREA, e
     return res.district_winners(party_results(spark, base, area), election_type)
 
 
+def municipal_district_winners(spark: SparkSession, base: str, area: str = DEFAULT_AREA) -> DataFrame:
+    """Winner, share, turnout and margin per district in the final round of every municipal election."""
+    return res.final_round_winners(party_results(spark, base, area).filter(F.col("election_type") == MUNICIPAL))
+
+
 def last_two_years(spark: SparkSession, base: str, area: str = DEFAULT_AREA) -> DataFrame:
     """The two latest years of each election type."""
     return res.last_two_years(load_warehouse(spark, base, area))

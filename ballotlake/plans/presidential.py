@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ballotlake.operators import presidential as pres
 from ballotlake.operators import profile as prof
 from ballotlake.operators import results as res
+from ballotlake.session import fresh_folder
+from ballotlake.sources.csv import read_indexed_csv, write_csv
 from ballotlake.sources.tables import Tables
-from ballotlake.sources.writers import write_long_results
+from ballotlake.sources.writers import write_long_results, written_once
 
 DEFAULT_AREA = "capitale"
 
@@ -48,11 +51,20 @@ def export_district_wide(spark: SparkSession, base: str, area: str = DEFAULT_ARE
 
 def write_district_wide_csv(spark: SparkSession, base: str, output: str, area: str = DEFAULT_AREA) -> None:
     """Export the wide district results as CSV with a header, one folder per round."""
-    from ballotlake.sources.csv import write_csv
-
     write_csv(export_district_wide(spark, base, area), output, partition_by=["election_year", "election_round"])
 
 
+def export_indexed_rounds(spark: SparkSession, base: str, area: str = DEFAULT_AREA, output: str | None = None) -> DataFrame:
+    """Write the wide results as one indexed CSV table per year and round (to ``output`` or a new folder), reload them as long results."""
+    t = Tables(spark, base)
+    wide = pres.with_row_index(pres.district_wide(t.pres_stations, t.name_aliases, t.surname_parties, area, party_fallback=False))
+    output, rounds = output or fresh_folder(spark, "indexed-rounds"), ["election_year", "election_round"]
+    write_csv(wide, output, rounds, index="row_index")
+    columns = [f for f in wide.schema.fields if f.name not in {"row_index", *rounds}]
+    schema = StructType([*columns, *[wide.schema[c] for c in rounds]])
+    return pres.long_from_wide(read_indexed_csv(spark, output, schema, index="row_index"))
+
+
 def district_correlations(spark: SparkSession, base: str, area: str = DEFAULT_AREA) -> DataFrame:
     """Pearson correlations between district-result columns per year and round."""
-    return prof.district_correlations(clean_presidential(spark, base, area))
+    return prof.district_correlations(written_once(clean_presidential(spark, base, area), "presidential-results"))

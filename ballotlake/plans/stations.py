@@ -25,6 +25,11 @@ def write_current_stations(spark: SparkSession, base: str, output: str) -> None:
     st.current_rows(Tables(spark, base).pres_stations).write.mode("overwrite").parquet(output)
 
 
+def department_turnout_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """Departments ranked by presidential turnout in each round, the top and bottom ten marked."""
+    return st.department_turnout_ranking(Tables(spark, base).pres_stations)
+
+
 def station_revisions(spark: SparkSession, base: str) -> DataFrame:
     """Stations delivered in more than one version: first against current version."""
     return st.station_revisions(Tables(spark, base).pres_stations)

@@ -13,6 +13,7 @@ from ballotlake.schemas import CONTEST_KEY
 from ballotlake.session import fresh_folder
 from ballotlake.sources.tables import Tables
 from ballotlake.sources.warehouse_store import WarehouseStore, path_exists, run_together
+from ballotlake.sources.writers import written_once
 
 REJECTS = "rejected_votes"
 VIOLATIONS = "violations"
@@ -24,8 +25,8 @@ def load_into(store: WarehouseStore, long: DataFrame, prior: DataFrame | None =
     Steps, each inserting only unseen natural keys (so a rerun, or a rerun
     after a stop, adds nothing twice): dimensions, prior candidates, new
     candidates, contests, votes. Rows whose candidate cannot be loaded go to
-    the reject table; constraint checks over the stored tables go to the
-    violations table.
+    the reject table and are tried again by every later load; constraint checks
+    over the stored tables go to the violations table.
     """
     long = long.cache()
     store.create()
@@ -39,25 +40,25 @@ def load_into(store: WarehouseStore, long: DataFrame, prior: DataFrame | None =
     # Candidates need only the parties, contests only the elections and
     # districts; votes and rejects need both; the checks read every table.
     run_together([candidates, lambda: wh.load_contests(store, long)])
+    rows = with_earlier_rejects(store, long)
     run_together([
-        lambda: wh.load_votes(store, long),
-        lambda: keep_rejects(store, long),
+        lambda: wh.load_votes(store, rows),
+        lambda: wh.unresolved_votes(rows, wh.candidate_view(store)).write.mode("overwrite").parquet(store.path(REJECTS)),
     ])
     wh.warehouse_violations(store).write.mode("overwrite").parquet(store.path(VIOLATIONS))
     long.unpersist()
     return wh.loaded_facts(store)
 
 
-def keep_rejects(store: WarehouseStore, long: DataFrame) -> None:
-    """Bring the reject table up to date: rows of this load replace earlier ones of the same contest and candidate."""
-    rejects = wh.unresolved_votes(long, wh.candidate_view(store))
-    if path_exists(store.spark, store.path(REJECTS)):
-        key = [*CONTEST_KEY, "last_name", "first_name"]
-        before = store.spark.read.schema(rejects.schema).parquet(store.path(REJECTS))
-        rejects = rejects.unionByName(wh.join_null_safe(before, long.select(*key).distinct(), key, "left_anti"))
-    staged = fresh_folder(store.spark, "rejects") + "/rows"
-    rejects.write.parquet(staged)
-    store.spark.read.schema(rejects.schema).parquet(staged).write.mode("overwrite").parquet(store.path(REJECTS))
+def with_earlier_rejects(store: WarehouseStore, long: DataFrame) -> DataFrame:
+    """The votes of this load and those that earlier loads rejected, unless this load brings them anew."""
+    key = [*CONTEST_KEY, "last_name", "first_name"]
+    rows = long.select(*key, "party_label", "votes")
+    if not path_exists(store.spark, store.path(REJECTS)):
+        return rows
+    rejects = store.spark.read.parquet(store.path(REJECTS)).withColumn("party_label", F.lit(None).cast("string"))
+    earlier = wh.join_null_safe(rejects.select(rows.columns), long.select(*key).distinct(), key, "left_anti")
+    return rows.unionByName(written_once(earlier, "earlier-rejects"))
 
 
 def run_load_warehouse(spark: SparkSession, base: str, warehouse_root: str, area: str = DEFAULT_AREA) -> DataFrame:
@@ -86,7 +87,7 @@ def resolve_candidate_ids(spark: SparkSession, base: str, area: str = DEFAULT_AR
 
 def upsert_candidates(spark: SparkSession, base: str, area: str = DEFAULT_AREA) -> DataFrame:
     """Prior candidates unchanged plus the unseen candidates that have a party."""
-    return wh.upsert_candidates(union_results(spark, base, area), Tables(spark, base).prior_candidates)
+    return wh.upsert_candidates(written_once(union_results(spark, base, area), "long-results"), Tables(spark, base).prior_candidates)
 
 
 def run_upsert_candidates(spark: SparkSession, base: str, candidate_table: str, area: str = DEFAULT_AREA) -> None:
@@ -98,13 +99,13 @@ def run_upsert_candidates(spark: SparkSession, base: str, candidate_table: str,
     from ballotlake.schemas import PRIOR_CANDIDATES
 
     existing = spark.read.schema(PRIOR_CANDIDATES).parquet(candidate_table)
-    added = wh.added_candidates(union_results(spark, base, area), existing)
+    added = wh.added_candidates(written_once(union_results(spark, base, area), "long-results"), existing)
     added.select(*PRIOR_CANDIDATES.fieldNames()).write.mode("append").parquet(candidate_table)
 
 
 def unresolved_votes(spark: SparkSession, base: str, area: str = DEFAULT_AREA) -> DataFrame:
     """Long-result rows whose candidate cannot be loaded, with the reason."""
-    return wh.unresolved_votes(union_results(spark, base, area), Tables(spark, base).prior_candidates)
+    return wh.unresolved_votes(written_once(union_results(spark, base, area), "long-results"), Tables(spark, base).prior_candidates)
 
 
 def load_dimensions(spark: SparkSession, base: str, area: str = DEFAULT_AREA) -> DataFrame:

@@ -125,3 +125,22 @@ def test_out_of_fold_predicts_each_row_once_and_learns_a_separable_set(table):
     assert all(v == 1.0 for v in scores.values())
     grid = ml.confusion_matrix(preds, ["Lost", "Won"]).collect()
     assert len(grid) == 12 and {r["count"] for r in grid if r["true_label"] != r["predicted_label"]} == {0}
+
+
+@pytest.mark.parametrize("classes", [["Lost", "Won"], ["Lost", "Tied", "Won"]])
+def test_tree_models_find_a_split_among_many_values(spark, classes):
+    # Made-up rows: only the share decides the class, and it takes 240 different values.
+    rows = [(i, "G", classes[i * len(classes) // 240], float(i)) for i in range(240)]
+    train = spark.createDataFrame(rows, "district_code int, party_label string, winning_party string, share double")
+    settings = ml.ModelSettings(rf_trees=20, gbt_rounds=5, gbt_subsample=1.0, gbt_feature_fraction="all")
+    for model in ("Random Forest", "Boosted Trees"):
+        got = ml.fit_and_predict(model, train, train, classes, 1, settings).collect()
+        assert len(got) == 240 and all(r.prediction == r.label for r in got)
+
+
+def test_holdout_predicts_exactly_the_test_part(spark):
+    rows = [(i, "G", "Won" if i % 4 == 0 else "Lost", float(i % 4)) for i in range(40)]
+    train = spark.createDataFrame(rows, "district_code int, party_label string, winning_party string, share double")
+    got = ml.holdout_predictions(train, models=["Logistic Regression"])
+    test = ml.stratified_split(train).filter("part = 'test'")
+    assert sorted(r.district_code for r in got.collect()) == sorted(r.district_code for r in test.collect())

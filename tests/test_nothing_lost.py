@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ballotlake.operators.results import candidate_totals
 from ballotlake.plans.presidential import clean_presidential, export_district_wide
 from ballotlake.plans.warehouse import REJECTS, load_into, split_by_round
 from ballotlake.sources.warehouse_store import WarehouseStore
@@ -39,6 +40,25 @@ def test_candidates_without_given_name_are_loaded_or_rejected_and_rejects_stay(s
     assert [(r.last_name, r.votes, r.reason) for r in rejected] == [("BORN", 20, "no_party")]
 
 
+def test_rejected_votes_are_loaded_once_a_later_load_brings_the_party(spark, small, scratch):
+    schema = clean_presidential(spark, small).schema
+    store = WarehouseStore(spark, scratch)
+    load_into(store, long_results(spark, schema, [(1, "BORN", "Bo", None, 20), (1, "CARO", "Ann", "D", 30)]))
+    loaded = load_into(store, long_results(spark, schema, [(2, "BORN", "Bo", "G", 50)]))
+    assert sorted((r.election_round, r.last_name, r.party_label, r.votes) for r in loaded.collect()) == [
+        (1, "BORN", "G", 20), (1, "CARO", "D", 30), (2, "BORN", "G", 50)]
+    assert spark.read.parquet(store.path(REJECTS)).count() == 0
+
+
+def test_totals_apply_any_number_of_spelling_fixes(spark, small):
+    stations = spark.read.parquet(f"{small}/pres_stations.parquet")
+    aliases = spark.read.parquet(f"{small}/name_aliases.parquet").select("variant", "canonical")
+    # Made-up fixes that match no name.
+    more = aliases.unionByName(spark.range(20_000).select(F.concat(F.lit("NO"), "id").alias("variant"), F.lit("X").alias("canonical")))
+    few, many = (sorted(map(tuple, candidate_totals(stations, a).collect()), key=repr) for a in (aliases, more))
+    assert few == many
+
+
 def test_split_by_round_gives_each_round_its_table(spark, small):
     first, second = (split_by_round(spark, small, n) for n in (1, 2))
     assert "election_round" not in first.columns
