@@ -155,12 +155,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def incoming_candidates(long: DataFrame) -> DataFrame:
-    """Distinct incoming (last_name, first_name), with the party and year of their earliest
+    """Distinct incoming (last_name, first_name), with the party, year and round of their earliest
     (year, round) row that has a party (ties to the smallest label)."""
     earliest = F.when(F.col("party_label").isNotNull(), F.struct("election_year", "election_round", "party_label"))
     return long.groupBy("last_name", "first_name").agg(
         F.min_by("party_label", earliest).alias("party_label"),
         F.min_by("election_year", earliest).alias("first_year"),
+        F.min_by("election_round", earliest).alias("first_round"),
     )
 
 
@@ -205,6 +206,7 @@ def added_candidates(long: DataFrame, existing: DataFrame) -> DataFrame:
         "first_name",
         "party_label",
         "first_year",
+        "first_round",
     )
 
 
@@ -213,7 +215,7 @@ def upsert_candidates(long: DataFrame, existing: DataFrame) -> DataFrame:
     kept = existing.select("candidate_id", "last_name", "first_name", "party_label", "first_year").withColumn(
         "source", F.lit("existing")
     )
-    return kept.unionByName(added_candidates(long, existing).withColumn("source", F.lit("added")))
+    return kept.unionByName(added_candidates(long, existing).drop("first_round").withColumn("source", F.lit("added")))
 
 
 def unresolved_votes(long: DataFrame, existing: DataFrame) -> DataFrame:
@@ -237,20 +239,46 @@ def unresolved_votes(long: DataFrame, existing: DataFrame) -> DataFrame:
 def candidate_view(store: WarehouseStore) -> DataFrame:
     """Stored candidates with their party label."""
     return store.read("candidates").join(store.read("parties"), "party_id", "inner").select(
-        "candidate_id", "last_name", "first_name", "party_label", "first_year"
+        "candidate_id", "last_name", "first_name", "party_label", "first_year", "first_round"
     )
 
 
+# What decides between several rows of one person: the earliest row with a party, then the smallest values.
+FIRST_SEEN = ["first_year", "first_round", "party_label", "last_name", "first_name"]
+
+
+def _folded(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumns({"_fl": fold_name(F.col("last_name")), "_ff": fold_name(F.col("first_name"))})
+
+
+def revised_candidates(long: DataFrame, existing: DataFrame) -> DataFrame:
+    """Candidates of earlier loads that ``long`` shows in an earlier election, with the party and spelling from there.
+
+    Candidates without a ``first_round`` come from a candidate table, not from results, and stay as they are.
+    """
+    seen = _folded(incoming_candidates(long).filter(F.col("party_label").isNotNull()))
+    earliest = seen.groupBy("_fl", "_ff").agg(F.min(F.struct(*FIRST_SEEN)).alias("_first"))
+    loaded = _folded(existing.filter(F.col("first_round").isNotNull()))
+    return join_null_safe(loaded, earliest, ["_fl", "_ff"]).filter(F.col("_first") < F.struct(*FIRST_SEEN)).select("candidate_id", "_first.*")
+
+
 def load_candidates(store: WarehouseStore, long: DataFrame) -> None:
-    """Insert candidates that match no stored row and have a party."""
+    """Insert candidates that match no stored row and have a party, and revise those first seen in a later election.
+
+    A candidate's party thus comes from their earliest election, whichever order the elections are loaded in.
+    """
     store.create(["candidates"])
-    added = added_candidates(long, candidate_view(store))
+    stored = candidate_view(store)
+    revised = revised_candidates(long, stored)
+    if not revised.isEmpty():
+        kept = stored.join(revised.select("candidate_id"), "candidate_id", "left_anti")
+        store.replace_all({"candidates": kept.unionByName(revised).join(store.read("parties"), "party_label", "inner")})
     # Two new spellings equal up to case, accents and trailing spaces are one
-    # person: store the earliest of them (then the smallest name), so that later
-    # loads resolve both spellings to that single row instead of finding two.
-    folded = added.withColumns({"_fl": fold_name(F.col("last_name")), "_ff": fold_name(F.col("first_name"))})
-    single = folded.groupBy("_fl", "_ff").agg(
-        F.min_by(F.struct(*added.columns), F.struct("first_year", "last_name", "first_name")).alias("_row")
+    # person: store the earliest of them, so that later loads resolve both
+    # spellings to that single row instead of finding two.
+    added = added_candidates(long, candidate_view(store))
+    single = _folded(added).groupBy("_fl", "_ff").agg(
+        F.min_by(F.struct(*added.columns), F.struct(*FIRST_SEEN)).alias("_row")
     ).select("_row.*")
     store.append("candidates", single.join(store.read("parties"), "party_label", "inner"))
 
@@ -258,7 +286,7 @@ def load_candidates(store: WarehouseStore, long: DataFrame) -> None:
 def seed_candidates(store: WarehouseStore, prior: DataFrame) -> None:
     """Insert prior candidates (with their own ids) that are not stored yet."""
     store.create(["candidates"])
-    fresh = prior.join(store.read("candidates").select("candidate_id"), "candidate_id", "left_anti")
+    fresh = prior.join(store.read("candidates").select("candidate_id"), "candidate_id", "left_anti").withColumn("first_round", F.lit(None))
     store.append("candidates", fresh.join(store.read("parties"), "party_label", "inner"))
 
 
@@ -287,7 +315,7 @@ def vote_facts(store: WarehouseStore) -> DataFrame:
     return (
         store.read("votes")
         .join(contest_view(store), "contest_id", "inner")
-        .join(candidate_view(store).drop("first_year"), "candidate_id", "inner")
+        .join(candidate_view(store).drop("first_year", "first_round"), "candidate_id", "inner")
     )
 
 

@@ -162,6 +162,7 @@ WAREHOUSE = {
             T.StructField("last_name", T.StringType(), False),
             T.StructField("first_name", T.StringType(), False),
             T.StructField("first_year", T.IntegerType(), True),
+            T.StructField("first_round", T.IntegerType(), True),
         ]
     ),
     "contests": T.StructType(

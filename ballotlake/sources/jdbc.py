@@ -1,9 +1,8 @@
-"""Reading a query result from a relational database over JDBC.
+"""Reading from and appending to a relational database over JDBC.
 
-The fact query of the original tool ran against a relational database. This
-reader loads such a result into a DataFrame. Given a numeric column and its
-bounds, the read is split into ranges read by separate tasks; otherwise one
-task reads the whole result, which only suits small tables.
+Given a numeric column and its bounds, a read is split into ranges read by
+separate tasks; otherwise one task reads the whole result, which only suits
+small tables.
 """
 
 from __future__ import annotations
@@ -60,3 +59,13 @@ def read_jdbc(
     if require_rows and df.isEmpty():
         raise EmptySourceError("the database returned no rows")
     return df
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, connections: int = 8) -> None:
+    """Append rows to a table of a relational database, making the table if it is missing.
+
+    Columns are matched by name. At most ``connections`` tasks write at a time. Each task commits its own rows, and a
+    task that runs again after a failure may repeat them: give the table a key, or append to a staging table first.
+    """
+    writer = df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table).option("numPartitions", connections)
+    writer.options(**(properties or {})).save()

@@ -53,13 +53,23 @@ class WarehouseStore:
         return f"{self.root}/{name}"
 
     def create(self, names: list[str] | None = None) -> None:
-        """Create each typed table that does not exist yet (an empty Parquet table)."""
+        """Create each typed table that does not exist yet (an empty Parquet table).
+
+        A table whose replacement was cut short is first completed from its staged contents.
+        """
+        for name in names or TABLE_ORDER:
+            if self._complete(f"{name}.next") and not self._complete(name):
+                self.commit(name)
         missing = [n for n in names or TABLE_ORDER if not path_exists(self.spark, self.path(n))]
         run_together(
             (lambda n=n: self.spark.createDataFrame([], self.schemas[n]).write.mode("ignore").parquet(self.path(n)))
             for n in missing
         )
 
+    def _complete(self, name: str) -> bool:
+        """Whether the last write of a table's folder ended, by the marker that Spark leaves then."""
+        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
 

@@ -1,34 +1,32 @@
 """Running presidential district totals while station files stream in.
 
-A station's contribution to its district is the counts of its current row.
-A stateful operator keyed by station keeps that contribution; when a later
-version arrives it emits the difference (minus the old row, plus the new),
-and a repeat emits nothing. Each micro-batch then adds the differences to the
-previous totals (one row per district, a bounded table) and writes the new
-totals as that batch's version. State and progress are checkpointed, so a
-restart resumes exactly where the last committed batch ended.
+A station's contribution to its district is the counts of its current row. A
+stateful aggregation keeps that row per station, so a later version replaces
+the earlier one and a repeat changes nothing. Each micro-batch upserts the
+contributions it changed (a narrow table with one row per station) and writes
+the totals over all of them. State and progress are checkpointed, so a restart
+resumes exactly where the last committed batch ended.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ballotlake.schemas import STATION_KEY
-from ballotlake.session import ship_package
+from ballotlake.schemas import PRES_STATIONS, STATION_KEY
 from ballotlake.streaming.station_ingest import station_stream
-from ballotlake.streaming.upserts import latest_batch_before, write_batch
+from ballotlake.streaming.upserts import read_latest, read_newest, upsert_batch, write_batch
 
 DISTRICT = ["election_year", "election_round", "code_departement", "district_code"]
 COUNTS = ["registered", "voters", "valid", "blank_null"]
 
-DELTA_SCHEMA = T.StructType(
+CONTRIBUTION_SCHEMA = T.StructType(
+    [PRES_STATIONS[c] for c in STATION_KEY]
+    + [T.StructField("district_code", T.IntegerType()), *[T.StructField(c, T.LongType()) for c in COUNTS]]
+)
+TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("election_year", T.IntegerType()),
         T.StructField("election_round", T.IntegerType()),
@@ -38,96 +36,45 @@ DELTA_SCHEMA = T.StructType(
         *[T.StructField(c, T.LongType()) for c in COUNTS],
     ]
 )
-TOTALS_SCHEMA = DELTA_SCHEMA
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("received_us", T.LongType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("district_code", T.IntegerType()),
-        *[T.StructField(c, T.LongType()) for c in COUNTS],
-    ]
-)
 
 
 def station_contributions(stream: DataFrame) -> DataFrame:
-    """Each station row reduced to its ordering key and district counts (nulls as 0)."""
+    """Each station's district and counts (nulls as 0) by its latest version."""
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast("long")
 
-    return stream.select(
-        *STATION_KEY,
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("received_at")).alias(
-            "received_us"
-        ),
-        "source_file",
-        F.col("code_circonscription").alias("district_code"),
+    contribution = F.struct(
+        F.col("code_circonscription").cast("int").alias("district_code"),
         z("inscrits").alias("registered"),
         z("votants").alias("voters"),
         z("exprimes").alias("valid"),
         (z("blancs") + z("nuls")).alias("blank_null"),
     )
+    current = stream.groupBy(*STATION_KEY).agg(F.max_by(contribution, F.struct("received_at", "source_file")).alias("_current"))
+    return current.select(*STATION_KEY, "_current.*")
 
 
-def _replace_contribution(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per station: emit (-old, +new) district differences when a later version arrives."""
-    year, rnd, dept = key[0], key[1], key[2]
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.sort_values(["received_us", "source_file"]).iloc[-1]
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= (int(best["received_us"]), best["source_file"]):
-        return
-    out = []
-    if old is not None and old[2] is not None:
-        out.append((year, rnd, dept, int(old[2]), -1, *[-int(v) for v in old[3:]]))
-    new_district = None if pd.isna(best["district_code"]) else int(best["district_code"])
-    if new_district is not None:
-        out.append((year, rnd, dept, new_district, 1, *[int(best[c]) for c in COUNTS]))
-    state.update((int(best["received_us"]), best["source_file"], new_district, *[int(best[c]) for c in COUNTS]))
-    if out:
-        yield pd.DataFrame(out, columns=DELTA_SCHEMA.fieldNames())
-
-
-def district_deltas(stream: DataFrame) -> DataFrame:
-    """Stream of district differences caused by new station versions."""
-    return (
-        station_contributions(stream)
-        .groupBy(*STATION_KEY)
-        .applyInPandasWithState(
-            _replace_contribution,
-            outputStructType=DELTA_SCHEMA,
-            stateStructType=STATE_SCHEMA,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-
-
-def merge_totals(spark: SparkSession, table: str, deltas: DataFrame, batch_id: int) -> None:
-    """New totals = previous batch's totals + this batch's differences, written as this batch's version."""
-    previous = latest_batch_before(spark, table, TOTALS_SCHEMA, batch_id)
-    summed = (
-        previous.unionByName(deltas)
-        .groupBy(*DISTRICT)
-        .agg(F.sum("stations").cast("long").alias("stations"), *[F.sum(c).cast("long").alias(c) for c in COUNTS])
-        .filter(F.col("stations") != 0)
-    )
-    write_batch(summed, table, batch_id)
+def update_totals(spark: SparkSession, table: str, changed: DataFrame, batch_id: int) -> None:
+    """Store the contributions that a batch changed, then write the totals of all districts as this batch's version."""
+    upsert_batch(changed, f"{table}/stations", batch_id, STATION_KEY)
+    stations = read_latest(spark, f"{table}/stations", CONTRIBUTION_SCHEMA, STATION_KEY).filter(F.col("district_code").isNotNull())
+    totals = stations.groupBy(*DISTRICT).agg(F.count("*").alias("stations"), *[F.sum(c).alias(c) for c in COUNTS])
+    write_batch(totals, f"{table}/totals", batch_id)
 
 
 def start_district_totals(spark: SparkSession, source: str, table: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the running-totals query over station files arriving under ``source``."""
-    ship_package(spark)
-    deltas = district_deltas(station_stream(spark, source, max_files_per_trigger))
     writer = (
-        deltas.writeStream.outputMode("append")
+        station_contributions(station_stream(spark, source, max_files_per_trigger))
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: merge_totals(spark, table, df, batch_id))
+        .foreachBatch(lambda df, batch_id: update_totals(spark, table, df, batch_id))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_district_totals(spark: SparkSession, table: str) -> DataFrame:
-    """The totals as written by the last committed micro-batch."""
-    return latest_batch_before(spark, table, TOTALS_SCHEMA, 2**62)
+    """The totals as written by the last complete micro-batch."""
+    return read_newest(spark, f"{table}/totals", TOTALS_SCHEMA)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ballotlake.operators.lookups import apply_aliases, attach_full_name_party
 from ballotlake.operators.municipal import CONTEST, blank_null, with_names
 from ballotlake.schemas import MUNI_STATIONS, MUNICIPAL
-from ballotlake.streaming.upserts import read_latest, write_batch
+from ballotlake.streaming.upserts import read_latest, upsert_batch
 
 KEY = [*CONTEST, "kind", "last_name", "first_name"]
 SUMS = ["votes", "registered", "voters", "valid", "blank_null"]
@@ -78,7 +78,7 @@ def start_municipal_ingest(spark: SparkSession, source: str, aliases: DataFrame,
     writer = (
         sums.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, table, batch_id))
+        .foreachBatch(lambda df, batch_id: upsert_batch(df, table, batch_id, KEY))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

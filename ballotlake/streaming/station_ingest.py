@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ballotlake.schemas import PRES_STATIONS, STATION_KEY
-from ballotlake.streaming.upserts import read_latest, write_batch
+from ballotlake.streaming.upserts import read_latest, upsert_batch
 
 PAYLOAD = [c for c in PRES_STATIONS.fieldNames() if c not in STATION_KEY]
 CURRENT_SCHEMA = T.StructType(
@@ -72,7 +72,7 @@ def start_station_ingest(spark: SparkSession, source: str, table: str, history:
         current_station_updates(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/current")
-        .foreachBatch(lambda df, batch_id: write_batch(df, table, batch_id))
+        .foreachBatch(lambda df, batch_id: upsert_batch(df, table, batch_id, STATION_KEY))
     ).start()
     return hist, cur
 

@@ -1,9 +1,12 @@
-"""Batch-versioned upsert tables for streaming sinks.
+"""Tables that streaming sinks keep up to date, one micro-batch at a time.
 
-Each micro-batch writes the rows it changed into ``<table>/batch_id=<N>``,
-replacing that folder if the batch runs again after a failure, so a batch
-lands exactly once. Readers take, per key, the row of the greatest batch:
-the table is merged on read, and each batch writes only what changed.
+Each batch writes its rows to a folder of its own, ``batch_id=<N>``, replacing
+that folder if the batch runs again after a failure, so a batch lands exactly
+once. For an upserted table these are the changed rows (``changes/``). Every
+``MERGE_EVERY`` batches the whole table is written as well (``merged/``), and
+readers start from the newest of these: what they read does not grow with the
+number of batches. A folder counts once it has the marker that Spark leaves
+after a complete write.
 """
 
 from __future__ import annotations
@@ -16,30 +19,55 @@ from pyspark.sql import types as T
 
 from ballotlake.sources.warehouse_store import path_exists
 
+MERGE_EVERY = 16
+
+
+def _folder(table: str, batch_id: int) -> str:
+    return f"{table.rstrip('/')}/batch_id={int(batch_id)}"
+
+
+def landed_batches(spark: SparkSession, table: str) -> list[int]:
+    """Ids of the batches below a folder, newest first, from the folder names alone."""
+    if not path_exists(spark, table):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    names = [s.getPath().getName() for s in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)]
+    return sorted((int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id=")), reverse=True)
+
+
+def newest_batch(spark: SparkSession, table: str) -> int | None:
+    """The newest batch that was written completely."""
+    return next((b for b in landed_batches(spark, table) if path_exists(spark, f"{_folder(table, b)}/_SUCCESS")), None)
+
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows (idempotent for a repeated batch id)."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={int(batch_id)}")
+    """Write one micro-batch's rows (idempotent for a repeated batch id)."""
+    df.write.mode("overwrite").parquet(_folder(table, batch_id))
+
+
+def read_newest(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """A table that every batch writes as a whole, as of its newest batch (empty when nothing landed)."""
+    newest = newest_batch(spark, table)
+    return spark.createDataFrame([], schema) if newest is None else spark.read.schema(schema).parquet(_folder(table, newest))
+
+
+def upsert_batch(df: DataFrame, table: str, batch_id: int, key: Sequence[str], merge_every: int = MERGE_EVERY) -> None:
+    """Write the rows that a micro-batch changed, and from time to time the merged table."""
+    spark = df.sparkSession
+    write_batch(df, f"{table}/changes", batch_id)
+    merged = newest_batch(spark, f"{table}/merged")
+    if sum(merged is None or b > merged for b in landed_batches(spark, f"{table}/changes")) >= merge_every:
+        write_batch(read_latest(spark, table, df.schema, key), f"{table}/merged", batch_id)
 
 
 def read_latest(spark: SparkSession, table: str, schema: T.StructType, key: Sequence[str]) -> DataFrame:
     """Per key, the row written by the greatest batch (an empty typed table when nothing landed)."""
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(full).parquet(table)
+    merged = newest_batch(spark, f"{table}/merged")
+    rows = read_newest(spark, f"{table}/merged", schema).withColumn("batch_id", F.lit(-1).cast("long"))
+    changes = [_folder(f"{table}/changes", b) for b in landed_batches(spark, f"{table}/changes") if merged is None or b > merged]
+    if changes:
+        full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+        rows = rows.unionByName(spark.read.schema(full).option("basePath", f"{table}/changes").parquet(*changes))
     others = [c for c in schema.fieldNames() if c not in key]
     latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_row"))
     return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*schema.fieldNames())
-
-
-def latest_batch_before(spark: SparkSession, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """The whole table as written by the greatest batch below ``batch_id`` (for full-version tables)."""
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(full).parquet(table).filter(F.col("batch_id") < batch_id)
-    newest = rows.agg(F.max("batch_id")).collect()[0][0]
-    if newest is None:
-        return spark.createDataFrame([], schema)
-    return rows.filter(F.col("batch_id") == newest).select(*schema.fieldNames())

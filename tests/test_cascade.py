@@ -13,7 +13,7 @@ def build(spark, root):
         "parties": [(1, "A"), (2, "B"), (3, "C")],
         "elections": [(10, "Presidentielle", 2022, 1), (11, "Presidentielle", 2022, 2)],
         "districts": [(100, 1), (101, 2)],
-        "candidates": [(1000, 1, "ROC", "Jo", 2022), (1001, 2, "LE BRUN", "Marie", 2022), (1002, 1, "DUPONT", "Jean", 2022)],
+        "candidates": [(1000, 1, "ROC", "Jo", 2022, 1), (1001, 2, "LE BRUN", "Marie", 2022, 1), (1002, 1, "DUPONT", "Jean", 2022, 1)],
         "contests": [(500, 10, 100, 80, 20, 60, 50, 10), (501, 11, 101, 10, 10, 0, 0, 0)],
         "votes": [(1000, 500, 30), (1001, 500, 20), (1002, 501, 0)],
     }

@@ -1,4 +1,4 @@
-"""JDBC reads against an in-memory Derby database that lives inside the test's JVM."""
+"""JDBC reads and writes against an in-memory Derby database that lives inside the test's JVM."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import uuid
 
 import pytest
 
-from ballotlake.sources.jdbc import EmptySourceError, read_jdbc
+from ballotlake.sources.jdbc import EmptySourceError, append_jdbc, read_jdbc
 
 DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
@@ -44,6 +44,14 @@ def test_empty_result_is_an_error_unless_allowed(spark, derby_url):
     assert empty.count() == 0
 
 
+def test_appended_rows_join_those_of_the_table(spark, derby_url):
+    more = spark.createDataFrame([(f"district {i}", i, None) for i in range(101, 151)], "DISTRICT string, ID int, VOTES int")
+    append_jdbc(more, derby_url, "VOTES", DRIVER, connections=2)
+    append_jdbc(more, derby_url, "NEW_VOTES", DRIVER)
+    assert sorted(r.ID for r in read_jdbc(spark, derby_url, table="VOTES", properties=DRIVER).collect()) == list(range(1, 151))
+    assert sorted(map(tuple, read_jdbc(spark, derby_url, table="NEW_VOTES", properties=DRIVER).collect())) == sorted(map(tuple, more.collect()))
+
+
 def test_arguments_are_checked(spark):
     with pytest.raises(ValueError):
         read_jdbc(spark, "jdbc:derby:memory:none", properties=DRIVER)

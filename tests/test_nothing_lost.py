@@ -50,6 +50,25 @@ def test_rejected_votes_are_loaded_once_a_later_load_brings_the_party(spark, sma
     assert spark.read.parquet(store.path(REJECTS)).count() == 0
 
 
+def test_a_candidates_party_is_that_of_the_earliest_election_in_either_load_order(spark, small, scratch):
+    schema = clean_presidential(spark, small).schema
+    loads = [long_results(spark, schema, [(1, "Léger", "Jo", "G", 30), (1, "CARO", "Ann", "D", 5)]),
+             long_results(spark, schema, [(2, "LEGER", "Jo", "C", 50), (2, "DUNE", "Al", "D", 1)])]
+    for number, order in enumerate((loads, loads[::-1])):
+        store = WarehouseStore(spark, f"{scratch}/{number}")
+        for load in order:
+            loaded = load_into(store, load)
+        assert sorted((r.election_round, r.last_name, r.party_label, r.votes) for r in loaded.collect()) == [
+            (1, "CARO", "D", 5), (1, "Léger", "G", 30), (2, "DUNE", "D", 1), (2, "Léger", "G", 50)]
+
+
+def test_a_replacement_cut_short_is_completed(spark, scratch):
+    store = WarehouseStore(spark, scratch)
+    store.stage("parties", spark.createDataFrame([(1, "G")], "party_id long, party_label string"))
+    store.create()  # the folder of the table itself is missing, as after a stop inside an overwrite
+    assert [tuple(r) for r in store.read("parties").collect()] == [(1, "G")]
+
+
 def test_totals_apply_any_number_of_spelling_fixes(spark, small):
     stations = spark.read.parquet(f"{small}/pres_stations.parquet")
     aliases = spark.read.parquet(f"{small}/name_aliases.parquet").select("variant", "canonical")
