@@ -59,6 +59,26 @@ def test_conversations_are_restored_and_only_replies_are_learnt(spark):
     assert all(formatted.startswith(e.prompt) and e.prompt.endswith("<|turn|>assistant<|text|>") for e in examples)
 
 
+def test_notices_are_found_inside_longer_passages(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    bsd = "Copyright (c) 2020, Some Body. All rights reserved. Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    texts = {
+        gnu.format("General", 3): "GPL-3.0", gnu.format("General", 2).replace(" ", "\n * "): "GPL-2.0", gnu.format("Lesser General", "2.1"): "LGPL-2.1",
+        gnu.format("Affero General", 3): "AGPL-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.": "MPL-2.0",
+        'Copyright 2020 Some Body. Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0': "Apache-2.0",
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge': "MIT",
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0", "SPDX-License-Identifier: CC-BY-SA-4.0": "CC-BY-SA-4.0",
+        "This tool sorts long lists of names. Released under the MIT License.": "MIT",
+        bsd: "BSD-2-Clause",
+        bsd + " Neither the name of Some Body nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.": "BSD-3-Clause",
+        "Copyright (c) 2020 Some Body. All rights reserved.": "Proprietary",
+        "The driver needs a licence, and copyright is a right with permission of its owner.": None, "Licensed under the Sample License, Version 2.0.": None, "": None,
+    }
+    found = licences.detect_licences(spark.createDataFrame([(f"{i}/x", t) for i, t in enumerate(texts)], "path string, text string")).collect()
+    assert {int(r.path[:-2]): r.licence for r in found} == dict(enumerate(texts.values()))
+
+
 def test_licences_come_from_notices_or_the_nearest_directory_above(spark):
     prose = "words about other things\n"
     files = {
