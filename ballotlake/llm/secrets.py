@@ -54,31 +54,48 @@ NEAR = {a + b for row in ROWS for x, y in zip(row, row[1:], strict=False) for a,
     a + b for up, down in zip(ROWS, ROWS[1:], strict=False) for i, x in enumerate(up) for y in down[max(0, i - 1) : i + 1] for a, b in ((x, y), (y, x))
 }
 #: Bits for starting another span, for one more step of a walk, and for one more repeated character.
-SPAN_BITS, STEP_BITS, REPEAT_BITS, PERIODS = 1.0, 1.5, 0.3, (1, 2, 3, 4)
+SPAN_BITS, STEP_BITS, REPEAT_BITS, PERIODS = 1.0, 1.5, 0.3, (1, 2, 3, 4, 5, 6)
+#: Values built like names and prose, by the kinds of their characters: words of three letters or more, each with digits and
+#: signs behind it, or lower-case words of any length between signs; or no letters at all.
+WORDLIKE = re.compile(r"s*+(?:(?:[Ul]ll++|UUU++)d*+s*+)++|s*+U?l++(?:s++l++)*+s*+|[ds]++")
+KIND_BITS = {"d": math.log2(10), "l": math.log2(26), "U": math.log2(26), "s": math.log2(32)}
 
 
-def _letter_bits(letter: str) -> float:
-    return 3.33 if letter.isdigit() else 4.7 if letter.isalpha() else 5.0
+def _kind(letter: str) -> str:
+    return "d" if letter.isdigit() else "U" if letter.isupper() else "l" if letter.isalpha() else "s"
+
+
+def _letter_bits(value: str) -> list[float]:
+    """Bits for trying each character: of its own kind in a word-like value, else of the whole alphabet that the value uses."""
+    kinds = "".join(map(_kind, value))
+    if WORDLIKE.fullmatch(kinds):
+        return [KIND_BITS[kind] for kind in kinds]
+    alphabet = 94 if "s" in kinds else 62 if "d" in kinds else 52 if "U" in kinds else 26
+    return [math.log2(alphabet)] * len(value)
 
 
 @lru_cache(maxsize=50_000)
 def guess_bits(value: str) -> float:
-    """Guesses that the value takes, as a power of two: the minimum over all its segmentations, in linear time."""
+    """Guesses that the value takes, as a power of two: the minimum over all its segmentations, in linear time.
+
+    The first step of a walk and the first repeated character cost as much as any character, since chance makes them too.
+    """
     lower, size = value.lower(), len(value)
     plain = lower.translate(PLAIN)
     dates: dict[int, list[tuple[int, float]]] = {}
     for pattern, bits in DATES:
         for m in pattern.finditer(value):
             dates.setdefault(m.end(1), []).append((m.start(1), bits))
+    letters = _letter_bits(value)
     best, tried, walk, repeats = [0.0], math.inf, math.inf, dict.fromkeys(PERIODS, math.inf)
     for end in range(1, size + 1):
         before, letter = best[-1] + SPAN_BITS, value[end - 1]
-        tried = min(tried, before) + _letter_bits(letter)
-        stepped = end > 1 and (lower[end - 2 : end] in NEAR or abs(ord(lower[end - 1]) - ord(lower[end - 2])) == 1)
-        walk = min(walk, before) + STEP_BITS if stepped else math.inf
+        tried = min(tried, before) + letters[end - 1]
+        stepped = end > 1 and value[end - 2].isupper() == letter.isupper() and (lower[end - 2 : end] in NEAR or abs(ord(lower[end - 1]) - ord(lower[end - 2])) == 1)
+        walk = min(walk + STEP_BITS, before + letters[end - 1]) if stepped else math.inf
         for period in PERIODS:
             again = end > period and value[end - 1 - period] == letter
-            repeats[period] = min(repeats[period], before) + REPEAT_BITS if again else math.inf
+            repeats[period] = min(repeats[period] + REPEAT_BITS, before + letters[end - 1]) if again else math.inf
         costs = [tried, walk, *repeats.values()]
         costs += [best[start] + SPAN_BITS + bits for start, bits in dates.get(end, ())]
         for start in range(max(0, end - LONGEST), end - 3):

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import string
 
 import pyarrow as pa
 import pytest
@@ -100,6 +101,17 @@ def test_secrets_follow_the_patterns_and_the_guess_cost(spark):
     assert secrets.redacted(texts[0]) == "é [SECRET]\" [SECRET]" and secrets.redacted("plain") == "plain"
 
 
+def test_short_random_passwords_are_hard_and_words_are_not():
+    r = random.Random(6)
+    letters = string.ascii_letters + string.digits
+    for alphabet in (letters, letters + "!#$%&*+-?@^_~"):
+        made_up = ["".join(r.choices(alphabet, k=8)) for _ in range(500)]
+        assert sum(secrets.guess_bits(v) >= secrets.HARD_BITS for v in made_up) > 450
+    assert secrets.redacted("pwd=k7Tq9ZrB password=xK9#vLq2") == "pwd=[SECRET] password=[SECRET]"  # made up
+    plain = "required Required. disabled read-only sign-in Section12 userPass Password123! abc123abc123 20240131"
+    assert [v for v in plain.split() if secrets.guess_bits(v) >= secrets.HARD_BITS] == []
+
+
 def test_languages_and_quality_of_documents_that_nothing_was_fitted_on(spark):
     vocabulary = {"aa": words(1, 40, "abcde").split(), "bb": words(2, 40, "vwxyz").split()}
     rows = [(i, " ".join(random.Random(i).choices(vocabulary[lang], k=60)), lang) for i in range(200) for lang in [("aa", "bb")[i % 2]]]
