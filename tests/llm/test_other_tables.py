@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ballotlake.llm import chat, licences, warc
-from ballotlake.llm.embedding_links import embedding_links
+from ballotlake.llm.embedding_links import embedding_links, pairs_at, pivot_count, pivot_keys
 from ballotlake.llm.tables import shared_path
 
 
@@ -27,6 +27,15 @@ def test_embedding_links_equal_all_cosines(spark):
     assert all((found[i].n_links, found[i].kept) == (0, True) for i in range(len(vectors), len(rows)))
 
 
+def test_pairs_are_found_alike_in_small_and_large_tables():
+    for vectors, size in ((20_000, 64), (2_000_000, 64), (60_000_000, 64), (20_000, 2)):
+        one, other = pairs_at(0.9, 1500, size, seed=9)
+        assert np.allclose((one * other).sum(axis=1), 0.9)
+        count = pivot_count(vectors)
+        keys = zip(pivot_keys(one, count).tolist(), pivot_keys(other, count).tolist(), strict=True)
+        assert sum(not set(a).isdisjoint(b) for a, b in keys) > 0.965 * len(one), vectors
+
+
 def test_archives_give_back_long_repeated_and_empty_pages(spark):
     long = "é\r\n\r\nWARC/1.1\r\n" * 20_000
     rows = [(1, "http://a.example/ b", long), (2, None, "short"), (3, "u", "short"), (4, "v", None), (5, "w", long), (5, "w", long), (None, "x", "y" * 1000)]
