@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ballotlake.llm.tables import corpus_table
 from ballotlake.llm.totals import SCHEMA, summed, total_rows
@@ -128,25 +129,28 @@ def _predictor(models: dict[str, np.ndarray]):
                         found[i], score[i] = names[k], min(1.0, max(0.0, all_shares[k]))
                         languages[i] = ",".join(names[j] for j in np.argsort(-own) if own[j] > 0)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(first, n) for c in (0, 3)), pa.array(found), pa.array(score), pa.array(languages)],
-                    ["doc_id", "held_out", "lang_pred", "score", "languages"],
+                    [*(batch.column(c).slice(first, n) for c in (0, 3)), pa.array(found), pa.array(score), pa.array(languages), *(c.slice(first, n) for c in batch.columns[4:])],
+                    ["doc_id", "held_out", "lang_pred", "score", "languages", *batch.schema.names[4:]],
                 )
 
     return predict
 
 
-def identify_languages(documents: DataFrame, models: dict[str, np.ndarray]) -> DataFrame:
+def identify_languages(documents: DataFrame, models: dict[str, np.ndarray], whole_rows: bool = False) -> DataFrame:
     """(doc_id, held_out, lang_pred, score, languages) for each row of documents (doc_id, text).
 
     `lang_pred` is the language with the largest share, `score` that share, `languages` the chosen set, largest share
     first. A null text, one without a letter, and every text when there are no models are `und` with score 0.
+    With `whole_rows`, the column `row` holds each row of `documents` as it is.
     """
     ship_package(documents.sparkSession)
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    row = [F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row")] if whole_rows else []
+    doc_id, lettered = F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not models:
-        return documents.select("doc_id", held_out().alias("held_out"), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit("").alias("languages"))
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", lettered.alias("lettered"), held_out().alias("held_out"))
-    return rows.mapInArrow(_predictor(models), "doc_id long, held_out boolean, lang_pred string, score double, languages string")
+        return documents.select(doc_id, held_out().alias("held_out"), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit("").alias("languages"), *row)
+    rows = documents.select(doc_id, "text", lettered.alias("lettered"), held_out().alias("held_out"), *row)
+    found = StructType.fromDDL("doc_id long, held_out boolean, lang_pred string, score double, languages string")
+    return rows.mapInArrow(_predictor(models), StructType([*found, *rows.schema[4:]]))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from ballotlake.session import ship_package
 MARK = "▁"
 #: Score of a character without a piece, below the lowest score.
 UNKNOWN_PENALTY = 10.0
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 
 
 @dataclass
@@ -152,14 +152,35 @@ def _gather(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - offsets, counts)
 
 
-def encode(model: Model, column: pa.Array) -> Iterator[tuple[int, pa.ListArray]]:
-    """Yield (index of the first text, piece ids of each text) slice by slice; null and empty texts have no pieces."""
+def _marked(column: pa.Array) -> pa.Array:
+    """Texts with a white-space mark at their start and for each space; null and empty texts stay empty."""
     column = column.cast(pa.large_string()).fill_null("")
     marked = pc.replace_substring(column, " ", MARK)
     before, empty = pa.scalar(MARK, pa.large_string()), pa.scalar("", pa.large_string())
-    marked = pc.if_else(pc.equal(column, empty), empty, pc.binary_join_element_wise(before, marked, empty))
+    return pc.if_else(pc.equal(column, empty), empty, pc.binary_join_element_wise(before, marked, empty))
+
+
+def _parts(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """(index of the first text, texts) in slices of about SLICE_BYTES, not copied; a longer text is alone."""
+    ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(column):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+        yield first, column.slice(first, last - first)
+        first = last
+
+
+def encode(model: Model, column: pa.Array) -> Iterator[tuple[int, pa.ListArray]]:
+    """Yield (index of the first text, piece ids of each text) slice by slice; null and empty texts have no pieces."""
+    for first, part in _parts(column):
+        for inner, ids in _encode_part(model, _marked(part)):
+            yield first + inner, ids
+
+
+def _encode_part(model: Model, marked: pa.Array) -> Iterator[tuple[int, pa.ListArray]]:
     mark = np.frombuffer(MARK.encode(), dtype=np.uint8)
-    for first, content, offsets in text_slices(marked, SLICE_BYTES):
+    for first, content, offsets in text_slices(marked, 2 * SLICE_BYTES):
         size = len(content)
         if not size:
             yield first, pa.ListArray.from_arrays(np.zeros(len(offsets), dtype=np.int32), pa.array([], pa.int32()))

@@ -58,6 +58,12 @@ SPAN_BITS, STEP_BITS, REPEAT_BITS, PERIODS = 1.0, 1.5, 0.3, (1, 2, 3, 4, 5, 6)
 #: Values built like names and prose, by the kinds of their characters: words of three letters or more, each with digits and
 #: signs behind it, or lower-case words of any length between signs; or no letters at all.
 WORDLIKE = re.compile(r"s*+(?:(?:[Ul]ll++|UUU++)d*+s*+)++|s*+U?l++(?:s++l++)*+s*+|[ds]++")
+#: Letters of a word that can be spoken are guessed from those before them. One with a long run of consonants is as good as random.
+SPOKEN_BITS, SIGN_BITS, UNSPOKEN = 1.3, 2.0, re.compile(r"(?i)[bcdfgjklmnpqrstvwxz]{5}|q(?!u)")
+#: Calls and accesses in program code, and addresses, in which only the parts between signs can be secrets.
+CODE = re.compile(r"[A-Za-z_]\w*(?:(?:\.|->|::)[A-Za-z_]\w*)*[(\[].*|[A-Za-z_]\w*(?:(?:\.|->|::)[A-Za-z_]+)+", re.ASCII)
+ADDRESS = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://")
+WORDS_ONLY = re.compile(r"[^\W\d_]+(?:[-_./]+[^\W\d_]+)*[-_./=]*")
 KIND_BITS = {"d": math.log2(10), "l": math.log2(26), "U": math.log2(26), "s": math.log2(32)}
 
 
@@ -69,12 +75,12 @@ def _letter_bits(value: str) -> list[float]:
     """Bits for trying each character: of its own kind in a word-like value, else of the whole alphabet that the value uses."""
     kinds = "".join(map(_kind, value))
     if WORDLIKE.fullmatch(kinds):
-        return [KIND_BITS[kind] for kind in kinds]
+        spoken = {} if UNSPOKEN.search(value) else {"l": SPOKEN_BITS, "U": SPOKEN_BITS, "s": SIGN_BITS}
+        return [(KIND_BITS | spoken)[kind] for kind in kinds]
     alphabet = 94 if "s" in kinds else 62 if "d" in kinds else 52 if "U" in kinds else 26
     return [math.log2(alphabet)] * len(value)
 
 
-@lru_cache(maxsize=50_000)
 def guess_bits(value: str) -> float:
     """Guesses that the value takes, as a power of two: the minimum over all its segmentations, in linear time.
 
@@ -106,22 +112,43 @@ def guess_bits(value: str) -> float:
     return best[-1]
 
 
+@lru_cache(maxsize=50_000)
+def _short_is_hard(value: str) -> bool:
+    return guess_bits(value) >= HARD_BITS
+
+
+def is_hard(value: str) -> bool:
+    """Whether a value takes as many guesses as a random one; of addresses and program code, whether a part of it does."""
+    if ADDRESS.match(value) or CODE.fullmatch(value):
+        return any(len(part) >= ASSIGNED_CHARS and not part.isalpha() and is_hard(part) for part in re.split(r"[\W_]+", value))
+    return _short_is_hard(value) if len(value) <= 100 else guess_bits(value) >= HARD_BITS
+
+
 def secret_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, place of the kind in KINDS, end) of all secrets in a text, sorted; they may overlap."""
     found = []
     if "=" in text or ":" in text:
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= ASSIGNED_CHARS]
-        found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if len(m[1]) >= ASSIGNED_CHARS and guess_bits(m[1]) >= HARD_BITS]
+        found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if len(m[1]) >= ASSIGNED_CHARS and is_hard(m[1])]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     return sorted(found)
 
 
+def _only_words(value: str) -> bool:
+    return bool(WORDS_ONLY.fullmatch(value) or ADDRESS.match(value) or CODE.fullmatch(value)) and not is_hard(value)
+
+
 def redacted(text: str, mark: str = "[SECRET]") -> str:
-    """The text with every secret, or run of overlapping ones, replaced by a mark."""
+    """The text with every secret, or run of overlapping ones, replaced by a mark.
+
+    An assigned value that consists of words alone, as in "the secret: understanding people", stays unless it is hard to guess.
+    """
     parts, at = [], 0
-    for start, _, end in secret_spans(text):
+    for start, kind, end in secret_spans(text):
+        if kind == 0 and _only_words(ASSIGN.match(text, start)[1]):
+            continue
         if start >= at:
             parts += [text[at:start], mark]
         at = max(at, end)

@@ -30,6 +30,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """A stored copy of a table with a number of its own for each row, and the name of that column."""
+    key = "row_number"
+    while key in df.columns:
+        key += "_"
+    return stored(df.withColumn(key, F.monotonically_increasing_id()), purpose), key
+
+
 def small(df: DataFrame) -> DataFrame:
     """Ask for a broadcast if a count shows that this table of a few narrow columns is small enough for one."""
     return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
