@@ -16,25 +16,30 @@ from ballotlake.llm.language import UNDETERMINED, held_out, identify_languages,
 from ballotlake.llm.near_duplicates import near_duplicates
 from ballotlake.llm.pieces import encode_documents
 from ballotlake.llm.secrets import redact_secrets
-from ballotlake.llm.tables import corpus_table, stored
+from ballotlake.llm.tables import corpus_table, numbered, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the models know, which becomes their `lang`; texts without a letter go."""
-    found = identify_languages(docs, learn_languages(docs.filter(~held_out()))).select("doc_id", F.col("lang_pred").alias("found")).distinct()
-    known = docs.join(found.filter(F.col("found") != UNDETERMINED), "doc_id")
-    return known.withColumn("lang", F.col("found")).select(docs.columns)
+    """Documents in a language that the models know, which becomes their `lang`; texts without a letter go.
+
+    Each row is judged by its own text, so rows without a doc_id or with a repeated one are treated like all others.
+    """
+    found = identify_languages(docs, learn_languages(docs.filter(~held_out())), whole_rows=True).filter(F.col("lang_pred") != UNDETERMINED)
+    return found.select(*(F.col("lang_pred").alias("lang") if c == "lang" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """One row of each group of near duplicates, whatever their doc_ids."""
+    rows, key = numbered(docs, "numbered")
+    kept = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text")).filter("kept").select(F.col("doc_id").alias(key))
+    return rows.join(kept, key, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = stored(find_contamination(docs, corpus_table(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti")
+    """Rows whose text holds no benchmark item, whatever their doc_ids."""
+    rows, key = numbered(docs, "numbered")
+    found = find_contamination(rows.select(F.col(key).alias("doc_id"), "text"), corpus_table(spark, sf_dir, "benchmark"))
+    return rows.join(stored(found.select(F.col("doc_id").alias(key)).distinct(), "contaminated"), key, "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
