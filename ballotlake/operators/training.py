@@ -61,7 +61,11 @@ def plan_training(results: DataFrame, target_type: str = PRESIDENTIAL, secondary
     """
     if target_type == secondary_type:
         raise ValueError("target and secondary election types must differ")
-    cal = election_calendar(results)
+    return plan_from(election_calendar(results), target_type, secondary_type, past_only)
+
+
+def plan_from(cal: dict, target_type: str, secondary_type: str, past_only: bool = False) -> TrainingPlan:
+    """The plan for the latest target year of a calendar."""
     t1, y = two_latest(cal, target_type)
     s1, s2 = two_latest(cal, secondary_type, below=y if past_only else None)
     feats = (
@@ -106,6 +110,21 @@ def election_features(results: DataFrame, fe: FeatureElection) -> tuple[DataFram
     return shares, turnouts
 
 
+def training_rows(results: DataFrame, plan: TrainingPlan) -> DataFrame:
+    """The labelled rows of the plan's target year with its features; missing ones are 0.0."""
+    return with_features(label_rows(results, plan), results, plan.features)
+
+
+def with_features(rows: DataFrame, results: DataFrame, features: tuple[FeatureElection, ...]) -> DataFrame:
+    """Rows of districts and parties with the shares and turnouts of past elections; missing ones are 0.0."""
+    own, table = rows.columns, rows
+    for fe in features:
+        shares, turnouts = election_features(results, fe)
+        table = table.join(shares, ["district_code", "party_label"], "left").join(turnouts, "district_code", "left")
+    columns = [c for fe in features for r in fe.rounds for c in (fe.share_column(r), fe.turnout_column(r))]
+    return table.select(*own, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in columns])
+
+
 def build_training_set(facts: DataFrame, target_type: str = PRESIDENTIAL, secondary_type: str = MUNICIPAL,
                        past_only: bool = False) -> DataFrame:
     """One row per district and party of the latest target election, with features.
@@ -114,12 +133,43 @@ def build_training_set(facts: DataFrame, target_type: str = PRESIDENTIAL, second
     district without it) are 0.0.
     """
     results = party_results(facts)
-    plan = plan_training(results, target_type, secondary_type, past_only)
-    table = label_rows(results, plan)
-    for fe in plan.features:
-        shares, turnouts = election_features(results, fe)
-        table = table.join(shares, ["district_code", "party_label"], "left").join(turnouts, "district_code", "left")
-    cols = feature_columns(plan)
-    return table.select(
-        "district_code", "party_label", "winning_party", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in cols]
-    )
+    return training_rows(results, plan_training(results, target_type, secondary_type, past_only))
+
+
+def by_role(table: DataFrame, features: tuple[FeatureElection, ...]) -> DataFrame:
+    """Turnout columns named after the part that their election plays, so that tables of different years match."""
+    return table.withColumnsRenamed({fe.turnout_column(r): f"{fe.name}_turnout_tour_{r}" for fe in features for r in fe.rounds})
+
+
+def usable_years(calendar: dict, target_type: str = PRESIDENTIAL, secondary_type: str = MUNICIPAL) -> list[int]:
+    """Target years that have an earlier year of their type and two earlier ones of the other type."""
+    targets, others = (sorted(calendar.get(t, {})) for t in (target_type, secondary_type))
+    return [y for y in targets if y > targets[0] and sum(o < y for o in others) >= 2]
+
+
+def rows_of_all_years(results: DataFrame, target_type: str = PRESIDENTIAL, secondary_type: str = MUNICIPAL) -> DataFrame:
+    """Training rows of every usable target year (``election_year``), each with features from earlier elections only."""
+    calendar = election_calendar(results)
+    years = usable_years(calendar, target_type, secondary_type)
+    if len(years) < 2:
+        raise ValueError(f"need a {target_type!r} year to train on and a later one to test, found {years}")
+    tables = []
+    for year in years:
+        before = {t: {y: rounds for y, rounds in held.items() if y < year or (y == year and t == target_type)} for t, held in calendar.items()}
+        plan = plan_from(before, target_type, secondary_type)
+        tables.append(by_role(training_rows(results, plan), plan.features).withColumn("election_year", F.lit(year)))
+    table = tables[0]
+    for more in tables[1:]:
+        table = table.unionByName(more, allowMissingColumns=True)
+    return table.fillna(0.0)
+
+
+def rows_to_forecast(results: DataFrame, plan: TrainingPlan) -> DataFrame:
+    """Districts and parties of the target year as they stand before the next election, features named by role.
+
+    The target year's own shares and turnouts take the place of the year before it.
+    """
+    last, *others = plan.features
+    moved = (FeatureElection(last.name, plan.target_type, plan.target_year, last.rounds), *others)
+    held = results.filter((F.col("election_type") == plan.target_type) & (F.col("election_year") == plan.target_year))
+    return by_role(with_features(held.select("district_code", "party_label").distinct(), results, moved), moved)

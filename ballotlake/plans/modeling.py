@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotlake.operators import learning as ml
 from ballotlake.operators import training as tr
+from ballotlake.operators.results import party_results
 from ballotlake.plans.presidential import DEFAULT_AREA
 from ballotlake.plans.warehouse import load_warehouse
 from ballotlake.schemas import MUNICIPAL, PRESIDENTIAL
-from ballotlake.session import fresh_folder
+from ballotlake.session import checkpoint_root, fresh_folder
 
 
 def run_build_training_set(spark: SparkSession, base: str, output: str, target_type: str = PRESIDENTIAL,
@@ -126,3 +129,64 @@ def compare_models(spark: SparkSession, base: str, settings: ml.ModelSettings |
     """Models ranked by cross-validated weighted F1, then accuracy."""
     ranking, _ = run_compare_models(spark, base, settings=settings)
     return ranking.select("model", F.col("accuracy").cast("double"), F.col("f1_weighted").cast("double"))
+
+
+def _stored_results(spark: SparkSession, base: str, area: str) -> DataFrame:
+    """Party results of a freshly loaded warehouse, written once for the steps that follow."""
+    output = fresh_folder(spark, "party-results")
+    party_results(load_warehouse(spark, base, area)).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
+def run_temporal_validation(spark: SparkSession, base: str, seed: int = 42, settings: ml.ModelSettings | None = None,
+                            area: str = DEFAULT_AREA, output: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Entry point: fit each model on older presidential elections and predict the latest one.
+
+    Returns (predictions, accuracy and weighted F1 per model, confusion matrices); with ``output`` all three are written
+    there as ``predictions``, ``ranking`` and ``confusion``.
+    """
+    settings = settings or ml.ModelSettings()
+    rows = tr.rows_of_all_years(_stored_results(spark, base, area))
+    checkpoint_root(spark)
+    rows = rows.coalesce(settings.partitions).checkpoint()
+    year = rows.agg(F.max("election_year")).first()[0]
+    train, test = (rows.filter(part).drop("election_year") for part in (F.col("election_year") < year, F.col("election_year") == year))
+    ml.require_valid(train)
+    classes = sorted(ml.class_sizes(train))
+    with ThreadPoolExecutor(max_workers=len(ml.MODEL_NAMES)) as pool:
+        parts = list(pool.map(lambda m: ml.fit_and_predict(m, train, test, classes, seed, settings), ml.MODEL_NAMES))
+    predictions = parts[0]
+    for part in parts[1:]:
+        predictions = predictions.unionByName(part)
+    predictions = predictions.withColumn("election_year", F.lit(year))
+    ranking, confusion = ml.rank_models(ml.scores(predictions)), ml.confusion_matrix(predictions, classes)
+    if output:
+        for name, table in (("predictions", predictions), ("ranking", ranking), ("confusion", confusion)):
+            table.write.mode("overwrite").parquet(f"{output}/{name}")
+    return predictions, ranking, confusion
+
+
+def temporal_validation(spark: SparkSession, base: str, settings: ml.ModelSettings | None = None) -> DataFrame:
+    """Each row of the latest presidential election predicted by models that know only earlier elections."""
+    predictions, _, _ = run_temporal_validation(spark, base, settings=settings)
+    return predictions.select("model", "election_year", *ml.KEY, "label", "prediction", "probability")
+
+
+def forecast_next_election(spark: SparkSession, base: str, seed: int = 42, folds: int = 5, settings: ml.ModelSettings | None = None,
+                           area: str = DEFAULT_AREA) -> DataFrame:
+    """Each party's probability of winning its district in the next presidential election, by the model that ranks first.
+
+    The model is chosen by cross-validation and fitted on all training rows; the rows to forecast have no outcome yet. The
+    party with the highest probability in a district (ties: the smallest label) is its forecast winner.
+    """
+    settings = settings or ml.ModelSettings()
+    results = _stored_results(spark, base, area)
+    plan = tr.plan_training(results)
+    checkpoint_root(spark)
+    train = tr.by_role(tr.training_rows(results, plan), plan.features).coalesce(settings.partitions).checkpoint()
+    ml.require_valid(train)
+    best = ml.rank_models(ml.scores(ml.out_of_fold_predictions(train, seed, folds, settings))).first().model
+    coming = tr.rows_to_forecast(results, plan).withColumn(ml.TARGET, F.lit(None).cast("string"))
+    forecast = ml.fit_and_predict(best, train, coming, sorted(ml.class_sizes(train)), seed, settings)
+    place = F.row_number().over(Window.partitionBy("district_code").orderBy(F.desc("probability"), "party_label"))
+    return forecast.select(*ml.KEY, "probability", (place == 1).alias("forecast_winner"))

@@ -512,7 +512,43 @@ LEFT JOIN cn ON b.annee IS NOT DISTINCT FROM cn.annee AND b.tour IS NOT DISTINCT
             AND b.district_code IS NOT DISTINCT FROM cn.district_code
 """
 
+RESULTS_TIMELINE = f"""
+WITH days AS (SELECT DISTINCT election_year, election_round, received_at::DATE AS as_of FROM pres_stations),
+state AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT p.*, as_of, row_number() OVER (PARTITION BY as_of, {KEY} ORDER BY received_at DESC, source_file DESC) AS rn
+        FROM days JOIN pres_stations p USING (election_year, election_round) WHERE received_at::DATE <= as_of)
+    WHERE rn = 1),
+whole AS (SELECT election_year, election_round, as_of, count(*) AS stations, coalesce(sum(exprimes), 0)::BIGINT AS valid
+          FROM state GROUP BY ALL),
+named AS (
+    SELECT election_year, election_round, as_of, coalesce(a.canonical, {strip('nom')}) AS last_name, {strip('prenom')} AS first_name, voix
+    FROM ({slots('state', ', as_of')}) LEFT JOIN name_aliases a ON a.variant = {strip('nom')})
+SELECT election_year, election_round, as_of, last_name, first_name, any_value(stations)::BIGINT AS stations, any_value(valid) AS valid,
+       coalesce(sum(voix), 0)::BIGINT AS votes,
+       CASE WHEN any_value(valid) > 0 THEN coalesce(sum(voix), 0)::DOUBLE / any_value(valid) ELSE 0.0 END AS share
+FROM named JOIN whole USING (election_year, election_round, as_of) GROUP BY ALL
+"""
+
+SUGGEST_NAME_ALIASES = f"""
+WITH p AS (SELECT *, row_number() OVER () AS row_id FROM pres_stations),
+m AS (SELECT candidates, row_number() OVER () AS row_id FROM muni_stations),
+cleaned AS ({(SQL_DIR / "clean_candidate_headers.sql").read_text()}),
+cells AS (SELECT row_id, c.header AS header FROM m, UNNEST(candidates) AS t(c)),
+named AS (
+    SELECT DISTINCT 'p' AS kind, row_id, {strip('nom')} AS last_name, {strip('prenom')} AS first_name FROM ({slots('p', ', row_id')})
+    UNION ALL SELECT DISTINCT 'm', row_id, last_name, first_name FROM cells JOIN cleaned USING (header)),
+c AS (
+    SELECT first_name, last_name, count(*) AS n, lower(strip_accents(last_name)) AS folded, coalesce(any_value(canonical), last_name) AS canonical
+    FROM named LEFT JOIN name_aliases ON variant = last_name WHERE last_name != '' AND first_name != '' GROUP BY first_name, last_name)
+SELECT a.first_name, a.last_name AS name_a, b.last_name AS name_b, CASE WHEN a.folded = b.folded THEN 'accent' ELSE 'letter' END AS reason,
+       a.n AS rows_a, b.n AS rows_b, a.canonical = b.canonical AS known
+FROM c a JOIN c b ON a.first_name = b.first_name AND a.last_name < b.last_name AND levenshtein(a.folded, b.folded) <= 1
+"""
+
 ASSEMBLED = {
+    "results_timeline": RESULTS_TIMELINE,
+    "suggest_name_aliases": SUGGEST_NAME_ALIASES,
     "presidential_candidate_rows": PRESIDENTIAL_CANDIDATE_ROWS,
     "check_station_balances": CHECK_STATION_BALANCES,
     "check_station_percentages": CHECK_STATION_PERCENTAGES,

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballotlake.operators import presidential as pres
 from ballotlake.operators import results as res
+from ballotlake.operators import spellings
 from ballotlake.operators import stations as st
+from ballotlake.operators import timeline, transfers
 from ballotlake.sources.tables import Tables
 
 
@@ -97,3 +99,21 @@ def candidate_totals(spark: SparkSession, base: str) -> DataFrame:
     """National votes and share per candidate and round."""
     t = Tables(spark, base)
     return res.candidate_totals(t.pres_stations, t.name_aliases)
+
+
+def results_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """National votes and share per candidate at the end of each delivery day, corrections included."""
+    t = Tables(spark, base)
+    return timeline.results_timeline(t.pres_stations, t.name_aliases)
+
+
+def vote_transfers(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated moves of each first-round candidate's voters, and of non-voters, in the second round."""
+    t = Tables(spark, base)
+    return transfers.vote_transfers(t.pres_stations, t.name_aliases)
+
+
+def suggest_name_aliases(spark: SparkSession, base: str) -> DataFrame:
+    """Family names that are probably two spellings of one candidate, in either election type."""
+    t = Tables(spark, base)
+    return spellings.suggest_aliases(spellings.named_candidates(t.pres_stations, t.muni_stations), t.name_aliases)
