@@ -269,8 +269,9 @@ def load_candidates(store: WarehouseStore, long: DataFrame) -> None:
     """
     store.create(["candidates"])
     stored = candidate_view(store)
+    loaded_before = not stored.filter(F.col("first_round").isNotNull()).isEmpty()
     revised = revised_candidates(long, stored)
-    if not revised.isEmpty():
+    if loaded_before and not revised.isEmpty():
         kept = stored.join(revised.select("candidate_id"), "candidate_id", "left_anti")
         store.replace_all({"candidates": kept.unionByName(revised).join(store.read("parties"), "party_label", "inner")})
     # Two new spellings equal up to case, accents and trailing spaces are one

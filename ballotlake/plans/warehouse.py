@@ -12,7 +12,7 @@ from ballotlake.plans.results import union_results
 from ballotlake.schemas import CONTEST_KEY
 from ballotlake.session import fresh_folder
 from ballotlake.sources.tables import Tables
-from ballotlake.sources.warehouse_store import WarehouseStore, path_exists, run_together
+from ballotlake.sources.warehouse_store import WarehouseStore, run_together
 from ballotlake.sources.writers import written_once
 
 REJECTS = "rejected_votes"
@@ -22,30 +22,32 @@ VIOLATIONS = "violations"
 def load_into(store: WarehouseStore, long: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Load long results into a warehouse, parents before children, and return its vote facts.
 
-    Steps, each inserting only unseen natural keys (so a rerun, or a rerun
-    after a stop, adds nothing twice): dimensions, prior candidates, new
-    candidates, contests, votes. Rows whose candidate cannot be loaded go to
-    the reject table and are tried again by every later load; constraint checks
-    over the stored tables go to the violations table.
+    Steps, each inserting only unseen natural keys (so loading again adds
+    nothing twice): dimensions, prior candidates, new candidates, contests,
+    votes. Rows whose candidate cannot be loaded go to the reject table and are
+    tried again by every later load; constraint checks over the stored tables
+    go to the violations table. All tables change together at the end: a load
+    that stops earlier leaves the warehouse as it was.
     """
     long = long.cache()
-    store.create()
-    wh.load_dimensions(store, long, prior)
-
-    def candidates() -> None:
-        if prior is not None:
-            wh.seed_candidates(store, prior)
-        wh.load_candidates(store, long)
-
-    # Candidates need only the parties, contests only the elections and
-    # districts; votes and rejects need both; the checks read every table.
-    run_together([candidates, lambda: wh.load_contests(store, long)])
-    rows = with_earlier_rejects(store, long)
-    run_together([
-        lambda: wh.load_votes(store, rows),
-        lambda: wh.unresolved_votes(rows, wh.candidate_view(store)).write.mode("overwrite").parquet(store.path(REJECTS)),
-    ])
-    wh.warehouse_violations(store).write.mode("overwrite").parquet(store.path(VIOLATIONS))
+    with store.transaction():
+        store.create()
+        wh.load_dimensions(store, long, prior)
+
+        def candidates() -> None:
+            if prior is not None:
+                wh.seed_candidates(store, prior)
+            wh.load_candidates(store, long)
+
+        # Candidates need only the parties, contests only the elections and
+        # districts; votes and rejects need both; the checks read every table.
+        run_together([candidates, lambda: wh.load_contests(store, long)])
+        rows = with_earlier_rejects(store, long)
+        run_together([
+            lambda: wh.load_votes(store, rows),
+            lambda: store.replace_all({REJECTS: wh.unresolved_votes(rows, wh.candidate_view(store))}),
+        ])
+        store.replace_all({VIOLATIONS: wh.warehouse_violations(store)})
     long.unpersist()
     return wh.loaded_facts(store)
 
@@ -54,11 +56,10 @@ def with_earlier_rejects(store: WarehouseStore, long: DataFrame) -> DataFrame:
     """The votes of this load and those that earlier loads rejected, unless this load brings them anew."""
     key = [*CONTEST_KEY, "last_name", "first_name"]
     rows = long.select(*key, "party_label", "votes")
-    if not path_exists(store.spark, store.path(REJECTS)):
+    if not store.holds(REJECTS):
         return rows
-    rejects = store.spark.read.parquet(store.path(REJECTS)).withColumn("party_label", F.lit(None).cast("string"))
-    earlier = wh.join_null_safe(rejects.select(rows.columns), long.select(*key).distinct(), key, "left_anti")
-    return rows.unionByName(written_once(earlier, "earlier-rejects"))
+    rejects = store.read(REJECTS).withColumn("party_label", F.lit(None).cast("string"))
+    return rows.unionByName(wh.join_null_safe(rejects.select(rows.columns), long.select(*key).distinct(), key, "left_anti"))
 
 
 def run_load_warehouse(spark: SparkSession, base: str, warehouse_root: str, area: str = DEFAULT_AREA) -> DataFrame:

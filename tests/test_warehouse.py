@@ -53,7 +53,7 @@ def test_rejected_votes_are_kept_apart(spark, inputs, scratch):
     long = pres.unionByName(muni)
     store = WarehouseStore(spark, scratch)
     loaded = load_into(store, long, prior)
-    rejected = spark.read.parquet(store.path("rejected_votes"))
+    rejected = store.read("rejected_votes")
     total_in = long.agg(F.sum("votes")).first()[0]
     total_out = loaded.agg(F.sum("votes")).first()[0] + (rejected.agg(F.sum("votes")).first()[0] or 0)
     assert total_in == total_out
