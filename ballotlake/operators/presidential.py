@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ballotlake.functions.names import strip_spaces
 from ballotlake.operators.lookups import apply_aliases, attach_surname_party
-from ballotlake.operators.stations import current_rows, filled_slots, filter_area, slot_structs
+from ballotlake.operators.stations import current_rows, filled_slots, filter_area, slot_columns, slot_structs
 from ballotlake.schemas import MAX_SLOTS, PRESIDENTIAL, slot_column
 from ballotlake.session import checkpoint_root
 
@@ -250,7 +250,7 @@ def recode_presidential_party(stations: DataFrame, aliases: DataFrame, surnames:
     of the historical wide files; ``party_label`` stays null instead.
     """
     keys = ["election_year", "election_round"]
-    slots = filled_slots(stations, keys).select(*keys, "slot", strip_spaces(F.col("nom")).alias("last_name"))
+    slots = filled_slots(stations.select(*keys, *slot_columns("nom")), keys).select(*keys, "slot", strip_spaces(F.col("nom")).alias("last_name"))
     names = apply_aliases(slots.distinct(), aliases, "last_name").distinct()
     coded = attach_surname_party(names, surnames)
     return coded.select(

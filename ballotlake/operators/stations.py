@@ -92,7 +92,7 @@ def department_turnout_ranking(stations: DataFrame, marked: int = 10) -> DataFra
 
 def station_revisions(stations: DataFrame) -> DataFrame:
     """Stations delivered in more than one version, first against current version."""
-    both = current_rows(stations, keep_first=True).filter(F.col("versions") > 1)
+    both = current_rows(stations, keep_first=True, columns=["exprimes", "votants", *slot_columns("voix")]).filter(F.col("versions") > 1)
     changed = sum(
         (~F.col(slot_column("voix", i)).eqNullSafe(F.col(f"first.{slot_column('voix', i)}"))).cast("int")
         for i in range(1, MAX_SLOTS + 1)

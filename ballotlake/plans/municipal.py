@@ -9,7 +9,7 @@ from ballotlake.functions.names import strip_spaces
 from ballotlake.operators import lookups as lk
 from ballotlake.operators import municipal as mu
 from ballotlake.operators import roster as ro
-from ballotlake.operators.stations import filled_slots
+from ballotlake.operators.stations import filled_slots, slot_columns
 from ballotlake.sources.tables import Tables
 from ballotlake.sources.text import write_name_list
 from ballotlake.sources.writers import write_long_results
@@ -88,6 +88,6 @@ def reconcile_party_lookup(spark: SparkSession, base: str) -> DataFrame:
 def harmonize_last_names(spark: SparkSession, base: str) -> DataFrame:
     """Spelling fixes applied to every distinct family name of both election types."""
     t = Tables(spark, base)
-    pres_names = filled_slots(t.pres_stations, []).select(strip_spaces(F.col("nom")).alias("last_name"))
+    pres_names = filled_slots(t.pres_stations.select(*slot_columns("nom")), []).select(strip_spaces(F.col("nom")).alias("last_name"))
     muni_names = mu.clean_candidate_headers(t.muni_stations).select("last_name")
     return lk.harmonize_names(pres_names.unionByName(muni_names), t.name_aliases)

@@ -7,6 +7,9 @@ small tables.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -65,7 +68,37 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
     """Append rows to a table of a relational database, making the table if it is missing.
 
     Columns are matched by name. At most ``connections`` tasks write at a time. Each task commits its own rows, and a
-    task that runs again after a failure may repeat them: give the table a key, or append to a staging table first.
+    task that runs again after a failure may repeat them: where that matters, use ``merge_jdbc``.
     """
     writer = df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table).option("numPartitions", connections)
     writer.options(**(properties or {})).save()
+
+
+def merge_jdbc(df: DataFrame, url: str, table: str, key: Sequence[str], properties: dict[str, str] | None = None,
+               connections: int = 8, column_types: str | None = None) -> int:
+    """Add the rows whose key the table lacks, each once, and return how many these were.
+
+    Spark's tasks write to a staging table of this run. A single statement of the database then moves the new rows over,
+    so a task that ran twice adds nothing twice, a job that fails adds nothing at all, and running it again is safe. The
+    key must be unique in ``df`` and not null. ``column_types`` sets types of the staging columns (as Spark's
+    ``createTableColumnTypes``) where the database cannot compare its default text type.
+    """
+    spark, settings = df.sparkSession, properties or {}
+    jvm, staging = spark.sparkContext._jvm, f"{table}_{uuid.uuid4().hex[:12]}"
+    append_jdbc(df.limit(0), url, table, settings)  # makes the table if it is missing
+    append_jdbc(df, url, staging, settings | ({"createTableColumnTypes": column_types} if column_types else {}), connections)
+    quote = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+    columns, same = ", ".join(map(quote, df.columns)), " AND ".join(f"t.{quote(c)} = s.{quote(c)}" for c in key)
+    login = jvm.java.util.Properties()
+    for name, value in settings.items():
+        login.setProperty(name, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, login)
+    try:
+        statement = connection.createStatement()
+        added = statement.executeUpdate(
+            f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same})"
+        )
+        statement.executeUpdate(f"DROP TABLE {staging}")
+    finally:
+        connection.close()
+    return added

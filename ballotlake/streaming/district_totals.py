@@ -3,9 +3,10 @@
 A station's contribution to its district is the counts of its current row. A
 stateful aggregation keeps that row per station, so a later version replaces
 the earlier one and a repeat changes nothing. Each micro-batch upserts the
-contributions it changed (a narrow table with one row per station) and writes
-the totals over all of them. State and progress are checkpointed, so a restart
-resumes exactly where the last committed batch ended.
+contributions it changed, in a table with a folder for each department and
+round, and counts anew only the departments and rounds it touched. State and
+progress are checkpointed, so a restart resumes exactly where the last
+committed batch ended.
 """
 
 from __future__ import annotations
@@ -17,25 +18,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ballotlake.schemas import PRES_STATIONS, STATION_KEY
 from ballotlake.streaming.station_ingest import station_stream
-from ballotlake.streaming.upserts import read_latest, read_newest, upsert_batch, write_batch
+from ballotlake.streaming.upserts import changed_areas, read_latest, upsert_batch
 
-DISTRICT = ["election_year", "election_round", "code_departement", "district_code"]
+#: A department in one round: the part of the tables that a delivered file changes. Stations never leave theirs.
+AREA = ["election_year", "election_round", "code_departement"]
 COUNTS = ["registered", "voters", "valid", "blank_null"]
 
 CONTRIBUTION_SCHEMA = T.StructType(
     [PRES_STATIONS[c] for c in STATION_KEY]
-    + [T.StructField("district_code", T.IntegerType()), *[T.StructField(c, T.LongType()) for c in COUNTS]]
-)
-TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("election_year", T.IntegerType()),
-        T.StructField("election_round", T.IntegerType()),
-        T.StructField("code_departement", T.StringType()),
-        T.StructField("district_code", T.IntegerType()),
-        T.StructField("stations", T.LongType()),
-        *[T.StructField(c, T.LongType()) for c in COUNTS],
-    ]
+    + [T.StructField("district_code", T.IntegerType()), *[T.StructField(c, T.LongType()) for c in COUNTS], T.StructField("area", T.StringType())]
 )
+_DISTRICT_TOTALS = T.StructType([T.StructField("district_code", T.IntegerType()), *[T.StructField(c, T.LongType()) for c in ("stations", *COUNTS)]])
+TOTALS_SCHEMA = T.StructType([*[PRES_STATIONS[c] for c in AREA], T.StructField("districts", T.ArrayType(_DISTRICT_TOTALS))])
 
 
 def station_contributions(stream: DataFrame) -> DataFrame:
@@ -51,15 +45,20 @@ def station_contributions(stream: DataFrame) -> DataFrame:
         (z("blancs") + z("nuls")).alias("blank_null"),
     )
     current = stream.groupBy(*STATION_KEY).agg(F.max_by(contribution, F.struct("received_at", "source_file")).alias("_current"))
-    return current.select(*STATION_KEY, "_current.*")
+    return current.select(*STATION_KEY, "_current.*", F.concat_ws("-", *AREA).alias("area"))
 
 
 def update_totals(spark: SparkSession, table: str, changed: DataFrame, batch_id: int) -> None:
-    """Store the contributions that a batch changed, then write the totals of all districts as this batch's version."""
-    upsert_batch(changed, f"{table}/stations", batch_id, STATION_KEY)
-    stations = read_latest(spark, f"{table}/stations", CONTRIBUTION_SCHEMA, STATION_KEY).filter(F.col("district_code").isNotNull())
-    totals = stations.groupBy(*DISTRICT).agg(F.count("*").alias("stations"), *[F.sum(c).alias(c) for c in COUNTS])
-    write_batch(totals, f"{table}/totals", batch_id)
+    """Store the contributions that a batch changed, then the totals of the departments and rounds they lie in.
+
+    These totals replace the earlier ones as a whole, so a district that loses its last station disappears.
+    """
+    upsert_batch(changed, f"{table}/stations", batch_id, STATION_KEY, area="area")
+    areas = changed_areas(spark, f"{table}/stations", batch_id, "area")
+    stations = read_latest(spark, f"{table}/stations", CONTRIBUTION_SCHEMA, STATION_KEY, F.col("area").isin(areas))
+    districts = stations.groupBy(*AREA, "district_code").agg(F.count("*").alias("stations"), *[F.sum(c).alias(c) for c in COUNTS])
+    totals = districts.groupBy(*AREA).agg(F.collect_list(F.struct("district_code", "stations", *COUNTS)).alias("districts"))
+    upsert_batch(totals, f"{table}/totals", batch_id, AREA)
 
 
 def start_district_totals(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -76,5 +75,6 @@ def start_district_totals(spark: SparkSession, source: str, table: str, checkpoi
 
 
 def read_district_totals(spark: SparkSession, table: str) -> DataFrame:
-    """The totals as written by the last complete micro-batch."""
-    return read_newest(spark, f"{table}/totals", TOTALS_SCHEMA)
+    """The totals as of the last complete micro-batch; stations without a district count in none."""
+    totals = read_latest(spark, f"{table}/totals", TOTALS_SCHEMA, AREA)
+    return totals.select(*AREA, F.inline("districts")).filter(F.col("district_code").isNotNull())

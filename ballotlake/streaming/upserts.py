@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,9 +40,10 @@ def newest_batch(spark: SparkSession, table: str) -> int | None:
     return next((b for b in landed_batches(spark, table) if path_exists(spark, f"{_folder(table, b)}/_SUCCESS")), None)
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows (idempotent for a repeated batch id)."""
-    df.write.mode("overwrite").parquet(_folder(table, batch_id))
+def write_batch(df: DataFrame, table: str, batch_id: int, area: str | None = None) -> None:
+    """Write one micro-batch's rows (idempotent for a repeated batch id), in a folder for each value of the column ``area``."""
+    rows = df.repartition(area).write.partitionBy(area) if area else df.write
+    rows.mode("overwrite").parquet(_folder(table, batch_id))
 
 
 def read_newest(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -51,23 +52,33 @@ def read_newest(spark: SparkSession, table: str, schema: T.StructType) -> DataFr
     return spark.createDataFrame([], schema) if newest is None else spark.read.schema(schema).parquet(_folder(table, newest))
 
 
-def upsert_batch(df: DataFrame, table: str, batch_id: int, key: Sequence[str], merge_every: int = MERGE_EVERY) -> None:
+def changed_areas(spark: SparkSession, table: str, batch_id: int, area: str) -> list[str]:
+    """The values of ``area`` among the rows that a batch of an upserted table changed."""
+    changed = spark.read.schema(f"{area} string").option("basePath", _folder(f"{table}/changes", batch_id))
+    return [r[0] for r in changed.parquet(_folder(f"{table}/changes", batch_id)).distinct().collect()]
+
+
+def upsert_batch(df: DataFrame, table: str, batch_id: int, key: Sequence[str], merge_every: int = MERGE_EVERY, area: str | None = None) -> None:
     """Write the rows that a micro-batch changed, and from time to time the merged table."""
     spark = df.sparkSession
-    write_batch(df, f"{table}/changes", batch_id)
+    write_batch(df, f"{table}/changes", batch_id, area)
     merged = newest_batch(spark, f"{table}/merged")
     if sum(merged is None or b > merged for b in landed_batches(spark, f"{table}/changes")) >= merge_every:
-        write_batch(read_latest(spark, table, df.schema, key), f"{table}/merged", batch_id)
+        write_batch(read_latest(spark, table, df.schema, key), f"{table}/merged", batch_id, area)
+
 
+def read_latest(spark: SparkSession, table: str, schema: T.StructType, key: Sequence[str], where: Column | None = None) -> DataFrame:
+    """Per key, the row written by the greatest batch (an empty typed table when nothing landed).
 
-def read_latest(spark: SparkSession, table: str, schema: T.StructType, key: Sequence[str]) -> DataFrame:
-    """Per key, the row written by the greatest batch (an empty typed table when nothing landed)."""
+    ``where`` is a condition on the column by which the table is cut into areas: only the folders of these are read.
+    """
     merged = newest_batch(spark, f"{table}/merged")
     rows = read_newest(spark, f"{table}/merged", schema).withColumn("batch_id", F.lit(-1).cast("long"))
     changes = [_folder(f"{table}/changes", b) for b in landed_batches(spark, f"{table}/changes") if merged is None or b > merged]
     if changes:
         full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
         rows = rows.unionByName(spark.read.schema(full).option("basePath", f"{table}/changes").parquet(*changes))
+    rows = rows if where is None else rows.filter(where)
     others = [c for c in schema.fieldNames() if c not in key]
     latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_row"))
     return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*schema.fieldNames())

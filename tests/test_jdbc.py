@@ -6,7 +6,7 @@ import uuid
 
 import pytest
 
-from ballotlake.sources.jdbc import EmptySourceError, append_jdbc, read_jdbc
+from ballotlake.sources.jdbc import EmptySourceError, append_jdbc, merge_jdbc, read_jdbc
 
 DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
@@ -52,6 +52,17 @@ def test_appended_rows_join_those_of_the_table(spark, derby_url):
     assert sorted(map(tuple, read_jdbc(spark, derby_url, table="NEW_VOTES", properties=DRIVER).collect())) == sorted(map(tuple, more.collect()))
 
 
+def test_merged_rows_are_added_once_though_a_task_runs_twice(spark, derby_url):
+    rows = spark.createDataFrame([(i, f"district {i}", i) for i in range(91, 121)], "ID int, DISTRICT string, VOTES int")
+    repeated = rows.unionAll(rows.filter("ID % 3 = 0"))  # what two runs of one task leave in the staging table
+    types = "DISTRICT VARCHAR(100)"
+    assert merge_jdbc(repeated, derby_url, "VOTES", ["ID"], DRIVER, 2, types) == 20
+    assert merge_jdbc(rows, derby_url, "VOTES", ["ID"], DRIVER, 2, types) == 0
+    found = {r.ID: r.VOTES for r in read_jdbc(spark, derby_url, table="VOTES", properties=DRIVER).collect()}
+    assert found == {i: i * 10 if i <= 100 else i for i in range(1, 121)}
+    assert merge_jdbc(rows, derby_url, "OTHER_VOTES", ["ID"], DRIVER, 2, types) == 30
+
+
 def test_arguments_are_checked(spark):
     with pytest.raises(ValueError):
         read_jdbc(spark, "jdbc:derby:memory:none", properties=DRIVER)
