@@ -121,9 +121,20 @@ class Network:
 
 
 def train_network(vectors: DataFrame, labels: DataFrame) -> Network | None:
-    """Fit on at most TRAINING_ROWS rows of vectors (doc_id, features) with labels (doc_id, quality); None without any."""
-    labelled = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").dropna().join(vectors, "doc_id")
-    rows = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS).select("features", "quality").toArrow()
+    """Fit on at most TRAINING_ROWS rows of vectors (doc_id, features) with labels (doc_id, quality); None without any.
+
+    These are the rows with the smallest hashes of their doc_id. A bound on the hash leaves few more than these to be
+    sorted, however many labels there are; only if too few of them have a vector does the search take all labels.
+    """
+    labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").dropna()
+    order, share = F.xxhash64("doc_id"), 1.5 * TRAINING_ROWS / max(1, labels.count())
+
+    def first(some: DataFrame) -> pa.Table:
+        return some.join(vectors, "doc_id").orderBy(order, "doc_id").limit(TRAINING_ROWS).select("features", "quality").toArrow()
+
+    rows = first(labels.filter(order <= int((share - 0.5) * 2**64)) if share < 1 else labels)
+    if share < 1 and rows.num_rows < TRAINING_ROWS:
+        rows = first(labels)
     if not rows.num_rows:
         return None
     features = np.concatenate([c.flatten().to_numpy() for c in rows["features"].chunks]).reshape(rows.num_rows, -1)
