@@ -39,5 +39,5 @@ def numbered(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
 
 
 def small(df: DataFrame) -> DataFrame:
-    """Ask for a broadcast if a count shows that this table of a few narrow columns is small enough for one."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+    """Ask for a broadcast if a count shows that this stored table of a few narrow columns is small enough for one."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

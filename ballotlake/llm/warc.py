@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotlake.llm.tables import corpus_table, shared_path, small
+from ballotlake.llm.tables import corpus_table, shared_path, small, stored
 from ballotlake.session import ship_package
 
 SEGMENT_BYTES, CHUNK_BYTES, FILE_RECORDS = 65_536, 8_192, 2_000
@@ -198,8 +198,8 @@ def archive_pages(pages: DataFrame, path: str) -> None:
     name = F.format_string("<urn:page:%s:%s>", F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.hex(F.xxhash64("url", "digest")))
     named = named.withColumn("record_id", name)
     long = named.filter(F.octet_length("payload") >= REVISIT_BYTES)
-    stored = long.groupBy("digest").agg(F.max(F.struct("page_id", "record_id")).alias("last"), F.count("*").alias("n")).filter("n > 1")
-    captures = named.join(small(stored.select("digest", F.col("last.record_id").alias("kept"))), "digest", "left")
+    repeated = long.groupBy("digest").agg(F.max(F.struct("page_id", "record_id")).alias("last"), F.count("*").alias("n")).filter("n > 1")
+    captures = named.join(small(stored(repeated.select("digest", F.col("last.record_id").alias("kept")), "repeated-payloads")), "digest", "left")
     refers_to = F.when(F.col("kept") != F.col("record_id"), F.col("kept"))
     uri = F.regexp_replace("url", r"[\s\p{Cntrl}]", "%20")
     write_archives(captures.withColumns({"uri": uri, "refers_to": refers_to}), path)
