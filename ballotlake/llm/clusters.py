@@ -1,4 +1,4 @@
-"""Candidate clusters: rows that share index keys, dealt out so that every task compares two bounded blocks."""
+"""Candidate groups: rows that share index keys, dealt out so that every task compares two bounded blocks."""
 
 from __future__ import annotations
 
@@ -8,15 +8,40 @@ from pyspark.sql import functions as F
 from ballotlake.llm.components import connected_components
 from ballotlake.llm.tables import small, stored
 
+#: Tasks among which the rows of one large group are spread while they get their blocks.
+SPREAD = 32
+
+
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """(id, key, first) for rows of keys (id, key) whose key has several ids; `first` is the smallest of these."""
+    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    return keys.join(shared.drop("last"), "key").select("id", "key", "first")
+
 
 def candidate_clusters(keys: DataFrame) -> DataFrame:
     """(id, cluster) for rows of keys (id, key) whose id shares a key, directly or through others.
 
     All pairs that share a key end up in the same cluster, though each id is only tied to the first one of its key.
     """
-    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    ties = keys.join(shared, "key").select("id", "first").distinct()
-    return stored(connected_components(ties), "clusters").toDF("id", "cluster")
+    return _tied(shared_keys(keys))
+
+
+def _tied(shared: DataFrame) -> DataFrame:
+    return stored(connected_components(shared.select("id", "first").distinct()), "clusters").toDF("id", "cluster")
+
+
+def candidate_groups(keys: DataFrame, most_rows: int) -> DataFrame:
+    """(id, cluster): clusters of up to `most_rows` ids, and in place of each larger one the ids of each of its keys.
+
+    All pairs that share a key are in a common group. Ids that only a chain of others connects are compared in small
+    clusters alone, so many rows with a little in common don't have to be compared all with all.
+    """
+    shared = stored(keys.transform(shared_keys), "shared-keys")
+    clusters = _tied(shared)
+    large = clusters.groupBy("cluster").count().filter(F.col("count") > most_rows).select("cluster")
+    spread = stored(clusters.join(large.withColumn("large", F.lit(True)), "cluster", "left"), "cluster-sizes")
+    by_key = shared.join(spread.filter("large").select("id"), "id", "left_semi")
+    return spread.filter("large is null").select("id", "cluster").unionAll(by_key.select("id", F.col("key").alias("cluster")))
 
 
 def dealt_in_blocks(rows: DataFrame, clusters: DataFrame, weights: DataFrame, most_rows: int, most_weight: int) -> DataFrame:
@@ -28,6 +53,8 @@ def dealt_in_blocks(rows: DataFrame, clusters: DataFrame, weights: DataFrame, mo
     blocks = clusters.join(weights, "id").groupBy("cluster").agg(
         F.ceil(F.greatest(F.count("*") / most_rows, F.sum("weight") / most_weight)).cast("int").alias("blocks")
     )
-    placed = clusters.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    several = blocks.filter("blocks > 1").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    placed = clusters.withColumn("part", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(SPREAD)).cast("int")).join(several, ["cluster", "part"], "left")
+    placed = placed.select("id", "cluster", F.coalesce("blocks", F.lit(1)).alias("blocks")).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     dealt = rows.join(small(stored(placed, "placed")), "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return dealt.select(*rows.columns, "cluster", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
