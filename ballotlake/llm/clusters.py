@@ -12,45 +12,37 @@ from ballotlake.llm.tables import small, stored
 SPREAD = 32
 
 
-def shared_keys(keys: DataFrame) -> DataFrame:
-    """(id, key, first) for rows of keys (id, key) whose key has several ids; `first` is the smallest of these."""
-    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    return keys.join(shared.drop("last"), "key").select("id", "key", "first")
-
-
 def candidate_clusters(keys: DataFrame) -> DataFrame:
     """(id, cluster) for rows of keys (id, key) whose id shares a key, directly or through others.
 
     All pairs that share a key end up in the same cluster, though each id is only tied to the first one of its key.
     """
-    return _tied(shared_keys(keys))
-
-
-def _tied(shared: DataFrame) -> DataFrame:
-    return stored(connected_components(shared.select("id", "first").distinct()), "clusters").toDF("id", "cluster")
+    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    ties = keys.join(shared, "key").select("id", "first").distinct()
+    return stored(connected_components(ties), "clusters").toDF("id", "cluster")
 
 
 def candidate_groups(keys: DataFrame, most_rows: int) -> DataFrame:
-    """(id, cluster): clusters of up to `most_rows` ids, and in place of each larger one the ids of each of its keys.
+    """(id, cluster) for rows of keys (id, key) whose id shares a key: all ids of a key are together in some group.
 
-    All pairs that share a key are in a common group. Ids that only a chain of others connects are compared in small
-    clusters alone, so many rows with a little in common don't have to be compared all with all.
+    A key with more than `most_rows` ids is a group of its own; the others are dealt into groups of a quarter of that on
+    average. Ids that only a chain of keys connects are not brought together.
     """
-    shared = stored(keys.transform(shared_keys), "shared-keys")
-    clusters = _tied(shared)
-    large = clusters.groupBy("cluster").count().filter(F.col("count") > most_rows).select("cluster")
-    spread = stored(clusters.join(large.withColumn("large", F.lit(True)), "cluster", "left"), "cluster-sizes")
-    by_key = shared.join(spread.filter("large").select("id"), "id", "left_semi")
-    return spread.filter("large is null").select("id", "cluster").unionAll(by_key.select("id", F.col("key").alias("cluster")))
+    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).filter("first < last")
+    members = stored(keys.join(shared.select("key", "n"), "key").select("id", "key", "n"), "shared-keys")
+    groups = F.lit(4 * members.count() // most_rows + 1)
+    group = F.when(F.col("n") > most_rows, F.col("key")).otherwise(F.pmod(F.xxhash64("key"), groups))
+    return stored(members.select("id", group.alias("cluster")).distinct(), "groups")
 
 
-def dealt_in_blocks(rows: DataFrame, clusters: DataFrame, weights: DataFrame, most_rows: int, most_weight: int) -> DataFrame:
+def dealt_in_blocks(rows: DataFrame, clusters: DataFrame, weights: DataFrame | None, most_rows: int, most_weight: int) -> DataFrame:
     """Rows (id, ...) in clusters, once for every pair of blocks (one <= two) that their own `block` is part of.
 
     A cluster has so many blocks that each holds `most_rows` rows and a weight of `most_weight` on average;
-    `weights` has the columns id and weight. Rows outside the clusters are left out.
+    `weights` has the columns id and weight; without it, each row weighs 1. Rows outside the clusters are left out.
     """
-    blocks = clusters.join(weights, "id").groupBy("cluster").agg(
+    weighed = clusters.withColumn("weight", F.lit(1)) if weights is None else clusters.join(weights, "id")
+    blocks = weighed.groupBy("cluster").agg(
         F.ceil(F.greatest(F.count("*") / most_rows, F.sum("weight") / most_weight)).cast("int").alias("blocks")
     )
     several = blocks.filter("blocks > 1").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))

@@ -174,8 +174,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "classes",
     )
     keys = classes.select("id", "registers").mapInArrow(_keyed, "id long, keys array<long>").select("id", F.explode("keys").alias("key"))
-    groups = stored(candidate_groups(keys, BLOCK_SKETCHES), "groups")
-    compared = dealt_in_blocks(classes.select("id", "n_shingles", "registers"), groups, classes.select("id", F.lit(1).alias("weight")), BLOCK_SKETCHES, BLOCK_SKETCHES)
+    groups = candidate_groups(keys, BLOCK_SKETCHES)
+    compared = dealt_in_blocks(classes.select("id", "n_shingles", "registers"), groups, None, BLOCK_SKETCHES, BLOCK_SKETCHES)
     alike = connected_components(compared.groupBy("cluster", "one", "two").applyInArrow(_alike, "a long, b long"))
     clusters = stored(alike, "alike").toDF("id", "cluster")
     dealt = dealt_in_blocks(texts, clusters, classes.select("id", F.col("n_shingles").alias("weight")), BLOCK_DOCUMENTS, BLOCK_SHINGLES)
