@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballotlake.session import checkpoint_root
+
+
 def seeded_hash(seed: int, cols: Sequence[str | Column]) -> Column:
     """A 64-bit pseudo-random ordering key that depends only on the seed and the row's key."""
     return F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])
@@ -51,6 +54,22 @@ def rank_within(
     )
 
 
+def place_in_order(df: DataFrame, order: Sequence[str | Column], rank_col: str = "rank") -> DataFrame:
+    """Place of every row (from 1) in the order of the whole table, which no single task holds.
+
+    The sorted rows are checkpointed, so that their partitions stay as they are; each partition then starts after the row
+    counts of those before it.
+    """
+    checkpoint_root(df.sparkSession)
+    row_bits = 33  # monotonically_increasing_id: partition number above, row number below
+    rows = df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    rows = rows.withColumn("_part", F.shiftright("_row", row_bits))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # over one row per partition
+    starts = rows.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.col("_row").bitwiseAND(F.lit(2**row_bits - 1)) + 1
+    return rows.join(F.broadcast(starts), "_part").withColumn(rank_col, place.cast("long")).drop("_row", "_part", "_start")
+
+
 def null_safe_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """Join condition that treats two nulls in a key column as equal."""
     cond = None

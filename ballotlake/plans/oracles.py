@@ -144,10 +144,10 @@ FROM c JOIN v USING (election_year, election_round)
 """
 
 
-def district_results(area_filter: str, district_cols: str) -> str:
+def district_results(area_filter: str, district_cols: str, source: str = "pres_stations") -> str:
     """Long results per district and candidate over current rows (optionally one area)."""
     return f"""
-WITH filtered AS (SELECT * FROM pres_stations {area_filter}),
+WITH filtered AS (SELECT * FROM {source} {area_filter}),
 cur AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY received_at DESC, source_file DESC) AS rn
@@ -184,6 +184,41 @@ SELECT election_year, election_round, code_departement AS department_code, code_
 FROM ({district_results('', 'code_departement, code_circonscription')})
 """
 
+# Stations without a district number are in district -1 until the end.
+RESULTS_ON_CURRENT_DISTRICTS = f"""
+WITH {CURRENT},
+own AS (SELECT code_departement, code_commune, code_bvote, arg_max(code_circonscription, election_round) AS district
+        FROM current WHERE code_circonscription IS NOT NULL AND election_year = (SELECT max(election_year) FROM pres_stations)
+        GROUP BY ALL),
+most AS (SELECT code_departement, code_commune, arg_max(district, (n, -district)) AS district
+         FROM (SELECT code_departement, code_commune, district, count(*) AS n FROM own GROUP BY ALL) GROUP BY ALL),
+placed AS (SELECT c.* REPLACE (coalesce(o.district, m.district, -1) AS code_circonscription)
+           FROM current c LEFT JOIN own o USING (code_departement, code_commune, code_bvote)
+           LEFT JOIN most m ON m.code_departement = c.code_departement AND m.code_commune = c.code_commune)
+SELECT election_year, election_round, code_departement AS department_code, nullif(code_circonscription, -1) AS district_code,
+       last_name, first_name, party_label, registered, voters, valid, blank_null, votes
+FROM ({district_results('', 'code_departement, code_circonscription', 'placed')})
+"""
+
+BELLWETHER_STATIONS = f"""
+WITH {CURRENT},
+national AS ({CANDIDATE_TOTALS}),
+s AS ({slots('current', ', exprimes')}),
+own AS (SELECT {KEY}, coalesce(a.canonical, {strip('nom')}) AS last_name, {strip('prenom')} AS first_name,
+               sum(coalesce(voix, 0)) / any_value(exprimes) AS share
+        FROM s LEFT JOIN name_aliases a ON a.variant = {strip('nom')} WHERE exprimes > 0 GROUP BY ALL),
+gaps AS (SELECT c.election_year, c.election_round, c.code_departement, c.code_commune, c.code_bvote,
+                sum(abs(coalesce(own.share, 0) - n.share)) / 2 AS gap
+         FROM current c JOIN national n USING (election_year, election_round)
+         LEFT JOIN own ON own.election_year = c.election_year AND own.election_round = c.election_round
+              AND own.code_departement = c.code_departement AND own.code_commune = c.code_commune AND own.code_bvote = c.code_bvote
+              AND own.last_name = n.last_name AND own.first_name IS NOT DISTINCT FROM n.first_name
+         WHERE c.exprimes > 0 GROUP BY ALL),
+stations AS (SELECT code_departement, code_commune, code_bvote, count(*)::INT AS rounds, avg(gap) AS mean_gap, max(gap) AS worst_gap
+             FROM gaps GROUP BY ALL)
+SELECT *, row_number() OVER (ORDER BY rounds DESC, round(mean_gap, 10), code_departement, code_commune, code_bvote) AS rank FROM stations
+"""
+
 DEPARTMENT_PARTY_TOTALS = f"""
 WITH nat AS ({NATIONAL_DISTRICT_RESULTS}),
 val AS (SELECT election_year, election_round, department_code, sum(valid)::BIGINT AS valid
@@ -556,6 +591,8 @@ ASSEMBLED = {
     "station_revisions": STATION_REVISIONS,
     "recode_presidential_party": RECODE_PRESIDENTIAL_PARTY,
     "candidate_totals": CANDIDATE_TOTALS,
+    "bellwether_stations": BELLWETHER_STATIONS,
+    "results_on_current_districts": RESULTS_ON_CURRENT_DISTRICTS,
     "clean_presidential": CLEAN_PRESIDENTIAL,
     "national_district_results": NATIONAL_DISTRICT_RESULTS,
     "department_party_totals": DEPARTMENT_PARTY_TOTALS,

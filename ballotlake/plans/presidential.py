@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ballotlake.operators import borders
 from ballotlake.operators import presidential as pres
 from ballotlake.operators import profile as prof
 from ballotlake.operators import results as res
@@ -38,6 +39,18 @@ def write_national_district_results(spark: SparkSession, base: str, output: str)
     national_district_results(spark, base).write.mode("overwrite").partitionBy("election_year").parquet(output)
 
 
+def results_on_current_districts(spark: SparkSession, base: str, districts_output: str | None = None) -> DataFrame:
+    """Every presidential election on the district borders of the latest one.
+
+    The district of each station is written as a table, to ``districts_output`` or a new folder.
+    """
+    t = Tables(spark, base)
+    districts, output = borders.station_districts(t.pres_stations), districts_output or fresh_folder(spark, "station-districts")
+    districts.write.mode("overwrite").parquet(output)
+    stored = spark.read.schema(districts.schema).parquet(output)
+    return borders.results_on_districts(t.pres_stations, stored, t.name_aliases, t.surname_parties)
+
+
 def department_party_totals(spark: SparkSession, base: str) -> DataFrame:
     """Votes and share per department, round and party label."""
     return res.department_party_totals(national_district_results(spark, base))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ballotlake.operators import bellwethers, coverage
 from ballotlake.operators import presidential as pres
 from ballotlake.operators import results as res
 from ballotlake.operators import spellings
 from ballotlake.operators import stations as st
 from ballotlake.operators import timeline, transfers
 from ballotlake.sources.tables import Tables
+from ballotlake.sources.writers import written_once
 
 
 def _current(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
@@ -117,3 +119,15 @@ def suggest_name_aliases(spark: SparkSession, base: str) -> DataFrame:
     """Family names that are probably two spellings of one candidate, in either election type."""
     t = Tables(spark, base)
     return spellings.suggest_aliases(spellings.named_candidates(t.pres_stations, t.muni_stations), t.name_aliases)
+
+
+def missing_stations(spark: SparkSession, base: str) -> DataFrame:
+    """Stations that reported one round of a presidential election but not the other."""
+    return coverage.missing_stations(Tables(spark, base).pres_stations)
+
+
+def bellwether_stations(spark: SparkSession, base: str) -> DataFrame:
+    """Stations ranked by how closely they have matched the national result over all rounds."""
+    t = Tables(spark, base)
+    national = written_once(res.candidate_totals(t.pres_stations, t.name_aliases), "national-totals")
+    return bellwethers.bellwether_stations(bellwethers.station_gaps(t.pres_stations, t.name_aliases, national))

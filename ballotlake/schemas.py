@@ -9,6 +9,8 @@ MAX_SLOTS = 12
 
 # Columns that identify one polling station in one round.
 STATION_KEY = ["election_year", "election_round", "code_departement", "code_commune", "code_bvote"]
+#: What names a polling station over all years and rounds.
+STATION = ["code_departement", "code_commune", "code_bvote"]
 
 # Per-slot columns of the presidential rows; slot 1 has no suffix.
 SLOT_FIELDS = [
