@@ -137,6 +137,14 @@ def load_contests(store: WarehouseStore, long: DataFrame) -> None:
     store.append("contests", fresh)
 
 
+def remove_contests(store: WarehouseStore, keys: DataFrame, *others: str) -> None:
+    """Delete the contests with these keys and their votes, and their rows of other stored tables that hold contest keys."""
+    store.create(["contests", "votes"])
+    gone = contest_view(store).join(keys, CONTEST_KEY, "left_semi").select("contest_id")
+    kept = {name: store.read(name).join(gone, "contest_id", "left_anti") for name in ("contests", "votes")}
+    store.replace_all(kept | {name: store.read(name).join(keys, CONTEST_KEY, "left_anti") for name in others if store.holds(name)})
+
+
 def contest_view(store: WarehouseStore) -> DataFrame:
     """Stored contests with their natural key."""
     return (
@@ -262,14 +270,15 @@ def revised_candidates(long: DataFrame, existing: DataFrame) -> DataFrame:
     return join_null_safe(loaded, earliest, ["_fl", "_ff"]).filter(F.col("_first") < F.struct(*FIRST_SEEN)).select("candidate_id", "_first.*")
 
 
-def load_candidates(store: WarehouseStore, long: DataFrame) -> None:
+def load_candidates(store: WarehouseStore, long: DataFrame, revise: bool = True) -> None:
     """Insert candidates that match no stored row and have a party, and revise those first seen in a later election.
 
-    A candidate's party thus comes from their earliest election, whichever order the elections are loaded in.
+    A candidate's party thus comes from their earliest election, whichever order the elections are loaded in. Without
+    ``revise``, stored candidates stay as they are.
     """
     store.create(["candidates"])
     stored = candidate_view(store)
-    loaded_before = not stored.filter(F.col("first_round").isNotNull()).isEmpty()
+    loaded_before = revise and not stored.filter(F.col("first_round").isNotNull()).isEmpty()
     revised = revised_candidates(long, stored)
     if loaded_before and not revised.isEmpty():
         kept = stored.join(revised.select("candidate_id"), "candidate_id", "left_anti")

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from ballotlake.operators import learning as ml
 from ballotlake.operators import training as tr
+from ballotlake.operators import winning_party as wp
 from ballotlake.operators.results import party_results
-from ballotlake.plans.presidential import DEFAULT_AREA
+from ballotlake.plans.presidential import DEFAULT_AREA, national_district_results
 from ballotlake.plans.warehouse import load_warehouse
 from ballotlake.schemas import MUNICIPAL, PRESIDENTIAL
 from ballotlake.session import checkpoint_root, fresh_folder
+from ballotlake.sources.writers import written_once
 
 
 def run_build_training_set(spark: SparkSession, base: str, output: str, target_type: str = PRESIDENTIAL,
@@ -190,3 +192,20 @@ def forecast_next_election(spark: SparkSession, base: str, seed: int = 42, folds
     forecast = ml.fit_and_predict(best, train, coming, sorted(ml.class_sizes(train)), seed, settings)
     place = F.row_number().over(Window.partitionBy("district_code").orderBy(F.desc("probability"), "party_label"))
     return forecast.select(*ml.KEY, "probability", (place == 1).alias("forecast_winner"))
+
+
+def predict_winning_party(spark: SparkSession, base: str, seed: int = 42, folds: int = 5, output: str | None = None) -> DataFrame:
+    """The party that each district of the country is expected to elect, judging by the previous presidential election.
+
+    Writes ``predictions``, ``parties`` (precision, recall and support), ``scores`` (accuracy and weighted F1) and
+    ``confusion`` to ``output`` or a new folder, and returns the predictions.
+    """
+    shares = written_once(wp.party_shares(national_district_results(spark, base)), "party-shares")
+    output = output or fresh_folder(spark, "winning-party")
+    wp.predict_winners(wp.winner_rows(shares), folds, seed).write.mode("overwrite").parquet(f"{output}/predictions")
+    predictions = spark.read.parquet(f"{output}/predictions")
+    judged = predictions.select(F.lit("Winning party").alias("model"), F.col("winner").alias("label"), "prediction")
+    confusion = ml.confusion_matrix(judged, [r[0] for r in judged.select("label").distinct().orderBy("label").collect()])
+    for name, table in (("parties", wp.party_scores(confusion)), ("scores", ml.scores(judged)), ("confusion", confusion)):
+        table.write.mode("overwrite").parquet(f"{output}/{name}")
+    return predictions

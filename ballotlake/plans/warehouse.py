@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballotlake.operators import corrections as cor
+from ballotlake.operators import presidential as pres
 from ballotlake.operators import profile as prof
+from ballotlake.operators import stations as st
 from ballotlake.operators import warehouse as wh
+from ballotlake.plans.municipal import clean_municipal
 from ballotlake.plans.presidential import DEFAULT_AREA
 from ballotlake.plans.results import union_results
 from ballotlake.schemas import CONTEST_KEY
@@ -19,7 +23,7 @@ REJECTS = "rejected_votes"
 VIOLATIONS = "violations"
 
 
-def load_into(store: WarehouseStore, long: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+def load_into(store: WarehouseStore, long: DataFrame, prior: DataFrame | None = None, replaced: DataFrame | None = None) -> DataFrame:
     """Load long results into a warehouse, parents before children, and return its vote facts.
 
     Steps, each inserting only unseen natural keys (so loading again adds
@@ -28,16 +32,22 @@ def load_into(store: WarehouseStore, long: DataFrame, prior: DataFrame | None =
     tried again by every later load; constraint checks over the stored tables
     go to the violations table. All tables change together at the end: a load
     that stops earlier leaves the warehouse as it was.
+
+    With ``replaced`` (contest keys), ``long`` holds new results of these
+    contests: what the warehouse has of them is deleted first, and stored
+    candidates stay as they are.
     """
     long = long.cache()
     with store.transaction():
         store.create()
+        if replaced is not None:
+            wh.remove_contests(store, replaced, REJECTS)
         wh.load_dimensions(store, long, prior)
 
         def candidates() -> None:
             if prior is not None:
                 wh.seed_candidates(store, prior)
-            wh.load_candidates(store, long)
+            wh.load_candidates(store, long, revise=replaced is None)
 
         # Candidates need only the parties, contests only the elections and
         # districts; votes and rejects need both; the checks read every table.
@@ -80,6 +90,27 @@ def loaded_store(spark: SparkSession, base: str, area: str = DEFAULT_AREA) -> Wa
     return store
 
 
+def correct_warehouse(store: WarehouseStore, base: str, area: str = DEFAULT_AREA) -> DataFrame:
+    """Carry the correction files of ``base`` into a loaded warehouse and return the vote facts that they change.
+
+    Only contests with a corrected station are replaced, all in one step: a run that stops changes nothing, and a second
+    run finds nothing to change.
+    """
+    t, before = Tables(store.spark, base), wh.loaded_facts(store)
+    contests = written_once(cor.corrected_contests(st.filter_area(t.pres_stations, area)), "corrected-contests")
+    results = pres.clean_presidential(t.pres_stations, t.name_aliases, t.surname_parties, area)
+    after = load_into(store, results.join(contests, CONTEST_KEY, "left_semi").select(results.columns), replaced=contests)
+    return cor.changed_facts(before, after)
+
+
+def apply_corrections(spark: SparkSession, base: str, area: str = DEFAULT_AREA) -> DataFrame:
+    """Load a new warehouse without the correction files, then carry them in and return what they change."""
+    t, store = Tables(spark, base), WarehouseStore(spark, fresh_folder(spark, "warehouse"))
+    first = pres.clean_presidential(t.pres_stations.filter(~cor.is_correction()), t.name_aliases, t.surname_parties, area)
+    load_into(store, first.unionByName(clean_municipal(spark, base)), t.prior_candidates)
+    return correct_warehouse(store, base, area)
+
+
 def resolve_candidate_ids(spark: SparkSession, base: str, area: str = DEFAULT_AREA) -> DataFrame:
     """Each incoming candidate matched to the prior candidates without case, accents or trailing spaces."""
     incoming = union_results(spark, base, area).select("last_name", "first_name").distinct()
