@@ -9,7 +9,7 @@ aggregations over the training part only and are refitted for every fold.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -220,6 +220,7 @@ class ModelSettings:
     """
 
     lr_max_iter: int = 2000
+    lr_penalty: float = 1.0
     rf_trees: int = 400
     rf_max_depth: int = 30
     gbt_rounds: int = 350
@@ -242,10 +243,10 @@ def make_estimator(name: str, n_train: int, n_classes: int, seed: int, settings:
     )
 
     if name == "Logistic Regression":
-        # L2 penalty with C = 1: MLlib's mean loss + regParam/2 |w|^2 equals it at regParam = 1/n.
+        # Summed loss + penalty/2 |w|^2: MLlib's mean loss needs a regParam of penalty/n.
         return LogisticRegression(
             maxIter=settings.lr_max_iter,
-            regParam=1.0 / max(n_train, 1),
+            regParam=settings.lr_penalty / max(n_train, 1),
             elasticNetParam=0.0,
             standardization=False,
             tol=1e-10,
@@ -273,6 +274,30 @@ def make_estimator(name: str, n_train: int, n_classes: int, seed: int, settings:
     raise ValueError(f"unknown model {name!r}")
 
 
+#: Names of the settings that a search varies, per model.
+TUNED = {
+    "Logistic Regression": {"penalty": "lr_penalty"},
+    "Random Forest": {"trees": "rf_trees", "depth": "rf_max_depth"},
+    "Boosted Trees": {"rounds": "gbt_rounds", "rate": "gbt_step", "depth": "gbt_depth"},
+}
+#: Values tried besides the given settings, in the order of these names.
+TRIED = {
+    "Logistic Regression": [(0.1,), (10.0,), (100.0,)],
+    "Random Forest": [(100, 5), (100, 10), (200, 30)],
+    "Boosted Trees": [(50, 0.1, 3), (50, 0.3, 4), (100, 0.1, 6)],
+}
+
+
+def settings_to_try(base: ModelSettings, tried: dict[str, list[tuple]] | None = None) -> list[tuple[str, str, ModelSettings]]:
+    """(model, text of the varied settings, settings); each model's first entry is ``base``, and none is repeated."""
+    found = {}
+    for model, fields in TUNED.items():
+        for values in [tuple(getattr(base, f) for f in fields.values()), *(tried or TRIED)[model]]:
+            text = ", ".join(f"{name}={value:g}" for name, value in zip(fields, values, strict=True))
+            found.setdefault((model, text), replace(base, **dict(zip(fields.values(), values, strict=True))))
+    return [(*key, settings) for key, settings in found.items()]
+
+
 def _design(df: DataFrame, prep: Preprocessing, classes: list[str], weights: dict[str, float], target: str) -> DataFrame:
     index = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
     weight = F.create_map(*[x for c, w in weights.items() for x in (F.lit(c), F.lit(w))])
@@ -404,6 +429,17 @@ def scores(predictions: DataFrame) -> DataFrame:
     )
 
 
+def score_settings(predictions: DataFrame, base: ModelSettings) -> DataFrame:
+    """Scores per model and ``setting``; ``best`` has the highest weighted F1, then accuracy, then the smallest text."""
+    defaults = {}
+    for model, text, _ in settings_to_try(base):
+        defaults.setdefault(model, text)
+    own = F.create_map(*[F.lit(x) for pair in defaults.items() for x in pair])
+    table = scores(predictions.withColumn("model", F.struct("model", "setting"))).select("model.*", "accuracy", "f1_weighted")
+    place = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("f1_weighted"), F.desc("accuracy"), "setting"))
+    return table.select("model", "setting", (F.col("setting") == own[F.col("model")]).alias("is_default"), "accuracy", "f1_weighted", (place == 1).alias("best"))
+
+
 def rank_models(score_table: DataFrame) -> DataFrame:
     """Models ordered by weighted F1, then accuracy, both descending (then name)."""
     return score_table.orderBy(F.col("f1_weighted").desc(), F.col("accuracy").desc(), F.col("model"))

@@ -133,6 +133,30 @@ def compare_models(spark: SparkSession, base: str, settings: ml.ModelSettings |
     return ranking.select("model", F.col("accuracy").cast("double"), F.col("f1_weighted").cast("double"))
 
 
+def tune_models(spark: SparkSession, base: str, seed: int = 42, folds: int = 5, settings: ml.ModelSettings | None = None,
+                tried: dict[str, list[tuple]] | None = None) -> DataFrame:
+    """Cross-validated scores of several settings of each compared model, the best one marked.
+
+    All settings share the same folds. ``tried`` gives the values to try besides ``settings`` (by default ``ml.TRIED``).
+    """
+    settings = settings or ml.ModelSettings()
+    train = build_training_set(spark, base)
+    ml.require_valid(train)
+
+    def predicted(candidate: tuple[str, str, ml.ModelSettings]) -> DataFrame:
+        model, text, own = candidate
+        return ml.out_of_fold_predictions(train, seed, folds, own, [model]).withColumn("setting", F.lit(text))
+
+    # Boosting takes longest and starts first.
+    candidates = sorted(ml.settings_to_try(settings, tried), key=lambda c: c[0] != "Boosted Trees")
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        parts = list(pool.map(predicted, candidates))
+    predictions = parts[0]
+    for part in parts[1:]:
+        predictions = predictions.unionByName(part)
+    return ml.score_settings(written_once(predictions, "tuning-predictions"), settings)
+
+
 def _stored_results(spark: SparkSession, base: str, area: str) -> DataFrame:
     """Party results of a freshly loaded warehouse, written once for the steps that follow."""
     output = fresh_folder(spark, "party-results")
