@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ballotlake.llm.clusters import candidate_groups, dealt_in_blocks
 from ballotlake.llm.components import connected_components
-from ballotlake.llm.tables import corpus_table, stored
+from ballotlake.llm.tables import corpus_table, not_too_large, stored
 from ballotlake.llm.words import mixed, shingle_sets
 from ballotlake.session import ship_package
 
@@ -181,9 +181,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     dealt = dealt_in_blocks(texts, clusters, classes.select("id", F.col("n_shingles").alias("weight")), BLOCK_DOCUMENTS, BLOCK_SHINGLES)
     links = dealt.groupBy("cluster", "one", "two").applyInArrow(_linked, "a long, b long")
 
-    found = connected_components(links).withColumnRenamed("node", "id")
+    count = classes.count()
+    found = not_too_large(connected_components(links).withColumnRenamed("node", "id"), count)
     named = classes.drop("registers").join(found, "id", "left").select(*whole, F.coalesce("component", "id").alias("component_id"))
-    return sketches.drop("registers").join(named, whole, "left").select(
+    return sketches.drop("registers").join(not_too_large(named, count), whole, "left").select(
         F.col("id").alias("doc_id"),
         "n_shingles",
         F.coalesce("component_id", "id").alias("component_id"),
