@@ -4,8 +4,8 @@ A formatted conversation is a row of turns, `<|turn|>role<|text|>text<|end|>`. C
 of other common templates included, get a backslash after their first character, and backslashes are doubled, so that
 text can never pass for a mark and every text can be restored.
 
-The context of an example is a prefix of its conversation. It is kept as a length, as writing out every prefix would
-take space that grows with the square of a conversation's length; `with_context` cuts the prefixes where they are needed.
+The context of an example is a prefix of its conversation. `expand_replies` finds the prefixes and `with_context` writes
+them out. The examples of a conversation share their beginnings and stand next to each other, so that they compress well.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def read_turns(formatted: Column) -> Column:
 
 
 def expand_replies(conversations: DataFrame) -> DataFrame:
-    """One example for each assistant turn: (conv_id, place, context, reply); only `reply` is to be learnt."""
+    """One example for each assistant turn: (conv_id, place, context, reply), with the length of its context; only `reply` is to be learnt."""
     turns = conversations.select("conv_id", "replies", read_turns(F.col("formatted")).alias("turns"))
     replies = F.transform("replies", lambda r: F.struct(r["place"].alias("place"), r["context"].alias("context"), F.get("turns", r["place"])["text"].alias("reply")))
     return turns.select("conv_id", F.inline(replies))
@@ -80,16 +80,24 @@ def with_context(examples: DataFrame, conversations: DataFrame) -> DataFrame:
     return examples.join(texts, examples["conv_id"].eqNullSafe(texts["id"])).select("conv_id", "place", prompt, "reply")
 
 
+def training_examples(conversations: DataFrame) -> DataFrame:
+    """All examples of formatted conversations with their whole contexts, as a stored table (conv_id, place, prompt, reply)."""
+    return stored(with_context(expand_replies(conversations), conversations), "examples", compression="zstd")
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, read them back and describe them: their turns, and the text that is to be learnt."""
+    """Format conversations, write their examples, read both back and describe them: their turns, contexts and the text that is to be learnt."""
     conversations = stored(format_conversations(turns), "conversations")
     told = F.array_join(F.transform(read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     whole = conversations.select(
         "conv_id", "n_turns", F.sha2(told, 256).alias("turns_sha256"), F.length("formatted").cast("long").alias("formatted_chars")
     )
     replies = F.array_join(F.sort_array(F.collect_list(F.struct("place", "reply")))["reply"], "")
-    learnt = expand_replies(conversations).groupBy(F.col("conv_id").alias("id")).agg(replies.alias("loss"))
+    learnt = training_examples(conversations).groupBy(F.col("conv_id").alias("id")).agg(
+        replies.alias("loss"), F.count("*").alias("n_examples"), F.sum(F.length("prompt").cast("long")).alias("context_chars")
+    )
     loss = F.coalesce("loss", F.lit(""))
     return whole.join(learnt, whole["conv_id"].eqNullSafe(learnt["id"]), "left").select(
-        "conv_id", "n_turns", "turns_sha256", F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"), "formatted_chars"
+        "conv_id", "n_turns", "turns_sha256", F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"), "formatted_chars",
+        F.coalesce("n_examples", F.lit(0)).alias("n_examples"), F.coalesce("context_chars", F.lit(0)).alias("context_chars"),
     )

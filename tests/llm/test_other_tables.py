@@ -68,6 +68,21 @@ def test_conversations_are_restored_and_only_replies_are_learnt(spark):
     assert all(formatted.startswith(e.prompt) and e.prompt.endswith("<|turn|>assistant<|text|>") for e in examples)
 
 
+def test_every_reply_is_written_with_all_turns_before_it(spark):
+    rows = [(conv, i, "assistant" if i % 2 else "user", f"turn {i}") for conv, size in ((1, 6), (None, 3), (2, 1)) for i in range(size)]  # made up
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    conversations = chat.format_conversations(turns)
+    formatted = {r.conv_id: r.formatted for r in conversations.collect()}
+    prompts = {}
+    for conv, i, role, _ in rows:
+        if role == "assistant":
+            before = "<|end|>".join(formatted[conv].split("<|end|>")[:i])
+            prompts[conv, i] = before + "<|end|><|turn|>assistant<|text|>"
+    assert {(r.conv_id, r.place): r.prompt for r in chat.training_examples(conversations).collect()} == prompts
+    found = {r.conv_id: (r.n_examples, r.context_chars) for r in chat.conversation_digests(turns).collect()}
+    assert found == {c: (sum(k[0] == c for k in prompts), sum(len(p) for k, p in prompts.items() if k[0] == c)) for c in (1, None, 2)}
+
+
 def test_notices_are_found_inside_longer_passages(spark):
     gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
     bsd = "Copyright (c) 2020, Some Body. All rights reserved. Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
