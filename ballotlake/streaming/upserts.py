@@ -58,18 +58,21 @@ def changed_areas(spark: SparkSession, table: str, batch_id: int, area: str) ->
     return [r[0] for r in changed.parquet(_folder(f"{table}/changes", batch_id)).distinct().collect()]
 
 
-def upsert_batch(df: DataFrame, table: str, batch_id: int, key: Sequence[str], merge_every: int = MERGE_EVERY, area: str | None = None) -> None:
-    """Write the rows that a micro-batch changed, and from time to time the merged table."""
+def upsert_batch(df: DataFrame, table: str, batch_id: int, key: Sequence[str], merge_every: int = MERGE_EVERY, area: str | None = None,
+                 order: Sequence[str] = (), sets: Sequence[str] = ()) -> None:
+    """Write the rows that a micro-batch changed, and from time to time the merged table (``order`` and ``sets`` as in ``read_latest``)."""
     spark = df.sparkSession
     write_batch(df, f"{table}/changes", batch_id, area)
     merged = newest_batch(spark, f"{table}/merged")
     if sum(merged is None or b > merged for b in landed_batches(spark, f"{table}/changes")) >= merge_every:
-        write_batch(read_latest(spark, table, df.schema, key), f"{table}/merged", batch_id, area)
+        write_batch(read_latest(spark, table, df.schema, key, order=order, sets=sets), f"{table}/merged", batch_id, area)
 
 
-def read_latest(spark: SparkSession, table: str, schema: T.StructType, key: Sequence[str], where: Column | None = None) -> DataFrame:
-    """Per key, the row written by the greatest batch (an empty typed table when nothing landed).
+def read_latest(spark: SparkSession, table: str, schema: T.StructType, key: Sequence[str], where: Column | None = None,
+                order: Sequence[str] = (), sets: Sequence[str] = ()) -> DataFrame:
+    """Per key, the row that is greatest by the columns ``order``, then by its batch (an empty typed table when nothing landed).
 
+    Columns named in ``sets`` hold arrays; they get the distinct entries of all rows of the key.
     ``where`` is a condition on the column by which the table is cut into areas: only the folders of these are read.
     """
     merged = newest_batch(spark, f"{table}/merged")
@@ -79,6 +82,8 @@ def read_latest(spark: SparkSession, table: str, schema: T.StructType, key: Sequ
         full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
         rows = rows.unionByName(spark.read.schema(full).option("basePath", f"{table}/changes").parquet(*changes))
     rows = rows if where is None else rows.filter(where)
-    others = [c for c in schema.fieldNames() if c not in key]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_row"))
-    return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*schema.fieldNames())
+    others = [c for c in schema.fieldNames() if c not in key and c not in sets]
+    latest = rows.groupBy(*key).agg(
+        F.max_by(F.struct(*others), F.struct(*order, "batch_id")).alias("_row"), *[F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in sets]
+    )
+    return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others], *sets).select(*schema.fieldNames())

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import types as T
 
+from ballotlake.schemas import PRES_STATIONS
+from ballotlake.streaming.station_ingest import current_station_summary, read_current_stations, upsert_stations
 from ballotlake.streaming.upserts import newest_batch, read_latest, upsert_batch, write_batch
 
 SCHEMA = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()), T.StructField("value", T.IntegerType())])
@@ -31,3 +35,22 @@ def test_an_unfinished_merge_is_passed_over(spark, scratch):
     finally:
         spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
     assert [tuple(r) for r in read_latest(spark, table, SCHEMA, ["id"]).collect()] == [(1, "a", 1)]
+
+
+def test_late_and_repeated_deliveries_of_a_station(spark, scratch):
+    """Rows made up for the test: the current version may arrive first, and copies come again after a merge."""
+    delivered = [[("b.csv", 2), ("a.csv", 1)], [("c.csv", 1)], [("b.csv", 2), ("a.csv", 1)], [("d.csv", 2), ("b.csv", 2)]]
+    whole = []
+    for batch, files in enumerate(delivered):
+        told = [{"election_year": 2022, "election_round": 1, "code_departement": "01", "code_commune": "x", "code_bvote": "1", "source_file": f,
+                 "received_at": datetime(2022, 4, day), "inscrits": len(whole)} for f, day in files]
+        rows = spark.createDataFrame([tuple(r.get(c) for c in PRES_STATIONS.fieldNames()) for r in told], PRES_STATIONS)
+        rows.write.mode("append").parquet(f"{scratch}/history")
+        for _ in range(2):  # a batch may run again after a failure
+            upsert_stations(rows, f"{scratch}/current", batch, merge_every=2)
+        whole += files
+        found = current_station_summary(spark, f"{scratch}/current").collect()
+        current = max(whole, key=lambda f: (f[1], f[0]))[0]
+        assert [(r.source_file, r.versions) for r in found] == [(current, len(set(whole)))]
+        full = read_current_stations(spark, f"{scratch}/current", f"{scratch}/history").collect()
+        assert [(r.source_file, r.versions) for r in full] == [(current, len(set(whole)))] and full[0].inscrits is not None
