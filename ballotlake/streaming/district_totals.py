@@ -1,12 +1,11 @@
 """Running presidential district totals while station files stream in.
 
-A station's contribution to its district is the counts of its current row. A
-stateful aggregation keeps that row per station, so a later version replaces
-the earlier one and a repeat changes nothing. Each micro-batch upserts the
-contributions it changed, in a table with a folder for each department and
-round, and counts anew only the departments and rounds it touched. State and
-progress are checkpointed, so a restart resumes exactly where the last
-committed batch ended.
+A station's contribution to its district is the counts of its current row.
+Each micro-batch upserts the contributions it brought, in a table with a folder
+for each department and round: a later version replaces the earlier one and a
+repeat changes nothing. Then it counts anew only the departments and rounds it
+touched. That table is the state of the stream and progress is checkpointed, so
+a restart resumes exactly where the last committed batch ended.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ballotlake.schemas import PRES_STATIONS, STATION_KEY
-from ballotlake.streaming.station_ingest import station_stream
+from ballotlake.streaming.station_ingest import VERSION, station_stream
 from ballotlake.streaming.upserts import changed_areas, read_latest, upsert_batch
 
 #: A department in one round: the part of the tables that a delivered file changes. Stations never leave theirs.
@@ -32,8 +31,8 @@ _DISTRICT_TOTALS = T.StructType([T.StructField("district_code", T.IntegerType())
 TOTALS_SCHEMA = T.StructType([*[PRES_STATIONS[c] for c in AREA], T.StructField("districts", T.ArrayType(_DISTRICT_TOTALS))])
 
 
-def station_contributions(stream: DataFrame) -> DataFrame:
-    """Each station's district and counts (nulls as 0) by its latest version."""
+def station_contributions(delivered: DataFrame) -> DataFrame:
+    """Each station's district and counts (nulls as 0) by its latest version among the delivered rows, and that version."""
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast("long")
 
@@ -43,19 +42,22 @@ def station_contributions(stream: DataFrame) -> DataFrame:
         z("votants").alias("voters"),
         z("exprimes").alias("valid"),
         (z("blancs") + z("nuls")).alias("blank_null"),
+        *VERSION,
     )
-    current = stream.groupBy(*STATION_KEY).agg(F.max_by(contribution, F.struct("received_at", "source_file")).alias("_current"))
+    current = delivered.groupBy(*STATION_KEY).agg(F.max_by(contribution, F.struct(*VERSION)).alias("_current"))
     return current.select(*STATION_KEY, "_current.*", F.concat_ws("-", *AREA).alias("area"))
 
 
 def update_totals(spark: SparkSession, table: str, changed: DataFrame, batch_id: int) -> None:
     """Store the contributions that a batch changed, then the totals of the departments and rounds they lie in.
 
-    These totals replace the earlier ones as a whole, so a district that loses its last station disappears.
+    These totals replace the earlier ones as a whole, so a district that loses its last station disappears. Contributions
+    that name their version never replace those of a later one; without it, those of the later batch count.
     """
-    upsert_batch(changed, f"{table}/stations", batch_id, STATION_KEY, area="area")
+    order = [c for c in VERSION if c in changed.columns]
+    upsert_batch(changed, f"{table}/stations", batch_id, STATION_KEY, area="area", order=order)
     areas = changed_areas(spark, f"{table}/stations", batch_id, "area")
-    stations = read_latest(spark, f"{table}/stations", CONTRIBUTION_SCHEMA, STATION_KEY, F.col("area").isin(areas))
+    stations = read_latest(spark, f"{table}/stations", changed.schema, STATION_KEY, F.col("area").isin(areas), order)
     districts = stations.groupBy(*AREA, "district_code").agg(F.count("*").alias("stations"), *[F.sum(c).alias(c) for c in COUNTS])
     totals = districts.groupBy(*AREA).agg(F.collect_list(F.struct("district_code", "stations", *COUNTS)).alias("districts"))
     upsert_batch(totals, f"{table}/totals", batch_id, AREA)
@@ -65,10 +67,10 @@ def start_district_totals(spark: SparkSession, source: str, table: str, checkpoi
                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the running-totals query over station files arriving under ``source``."""
     writer = (
-        station_contributions(station_stream(spark, source, max_files_per_trigger))
-        .writeStream.outputMode("update")
+        station_stream(spark, source, max_files_per_trigger)
+        .writeStream
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: update_totals(spark, table, df, batch_id))
+        .foreachBatch(lambda df, batch_id: update_totals(spark, table, station_contributions(df), batch_id))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ballotlake.plans import municipal, stations
+from ballotlake.schemas import PRES_STATIONS
 from ballotlake.streaming.district_totals import CONTRIBUTION_SCHEMA, read_district_totals, update_totals
 from ballotlake.streaming.upserts import changed_areas, read_latest
 
@@ -36,6 +39,14 @@ def test_totals_follow_moves_repeats_and_lost_districts(spark, scratch):
     assert changed_areas(spark, f"{scratch}/stations", 3, "area") in (["2022-1-02", "2022-1-03"], ["2022-1-03", "2022-1-02"])
 
 
+def test_a_late_version_does_not_replace_a_later_one(spark, scratch):
+    schema = T.StructType([*CONTRIBUTION_SCHEMA.fields, PRES_STATIONS["received_at"], PRES_STATIONS["source_file"]])
+    for batch, (day, n) in enumerate([(2, 10), (1, 7), (3, 12)]):
+        row = (2022, 1, "01", "x", "a", 1, n, n, n, 0, "2022-1-01", datetime(2022, 4, day), "a.csv")
+        update_totals(spark, scratch, spark.createDataFrame([row], schema), batch)
+        assert [r.valid for r in read_district_totals(spark, scratch).collect()] == [max(n, 10)]
+
+
 def test_a_batch_reads_only_the_areas_that_it_changes(spark, scratch):
     rows = [(2022, 1, dep, "x", "a", 1, 1, 1, 1, 0, f"2022-1-{dep}") for dep in ("01", "02", "03")]
     update_totals(spark, scratch, spark.createDataFrame(rows, CONTRIBUTION_SCHEMA), 0)
