@@ -12,12 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotlake.functions.names import strip_spaces
-from ballotlake.operators.lookups import apply_aliases
-from ballotlake.operators.stations import current_rows, filled_slots, slot_columns
+from ballotlake.operators.stations import candidate_codes, coded_slots, current_rows
 from ballotlake.session import ship_package
 
 STATION = ["code_departement", "code_commune", "code_bvote"]
@@ -29,15 +27,22 @@ PART, PER_VOTER = 1e-8, 1e-11
 
 def station_choices(stations: DataFrame, aliases: DataFrame, rounds: tuple[int, int] = (1, 2)) -> DataFrame:
     """One row per year and station: registered voters of both rounds and the votes for each candidate."""
-    current = current_rows(stations.filter(F.col("election_round").isin(*rounds)), columns=["inscrits", *slot_columns("nom", "prenom", "voix")])
-    slots = filled_slots(current, ["election_year", "election_round", *STATION, "inscrits"])
-    named = apply_aliases(slots.withColumn("last_name", strip_spaces(F.col("nom"))), aliases)
-    choice = F.concat("last_name", F.lit(" "), F.coalesce(strip_spaces(F.col("prenom")), F.lit("")))
-    vote = F.struct(F.col("election_round").alias("round"), choice.alias("choice"), F.coalesce("voix", F.lit(0)).cast("double").alias("votes"))
+    delivered = stations.filter(F.col("election_round").isin(*rounds))
+    candidates = candidate_codes(delivered, aliases)
+    rows = coded_slots(delivered, candidates, ["inscrits"]).repartition("election_year", *STATION)
+    current = current_rows(rows, columns=["inscrits", "codes", "votes"]).filter(F.size("codes") > 0)
     registered = [F.max(F.when(F.col("election_round") == r, F.col("inscrits"))).cast("double") for r in rounds]
-    return named.groupBy("election_year", *STATION).agg(
-        *(F.coalesce(c, F.lit(0.0)).alias(f"registered_{i}") for i, c in enumerate(registered)), F.collect_list(vote).alias("votes")
+    slots = F.struct(F.col("election_round").alias("round"), "codes", "votes")
+    both = current.groupBy("election_year", *STATION).agg(
+        *(F.coalesce(c, F.lit(0.0)).alias(f"registered_{i}") for i, c in enumerate(registered)), F.collect_list(slots).alias("_rounds")
     )
+    choice = F.concat("last_name", F.lit(" "), F.coalesce("first_name", F.lit("")))
+    names = candidates.select("code", choice.alias("choice")).distinct().agg(F.map_from_entries(F.collect_list(F.struct("code", "choice"))).alias("_names"))
+
+    def votes(own: Column) -> Column:
+        return F.zip_with(own["codes"], own["votes"], lambda c, v: F.struct(own["round"].alias("round"), F.col("_names")[c].alias("choice"), v.cast("double").alias("votes")))
+
+    return both.crossJoin(F.broadcast(names)).withColumn("votes", F.flatten(F.transform("_rounds", votes))).drop("_rounds", "_names")
 
 
 def _products(rounds: tuple[int, int]):
