@@ -2,40 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotlake.functions.names import strip_spaces
-from ballotlake.operators.common import null_safe_join_keys, place_in_order
-from ballotlake.operators.lookups import apply_aliases
-from ballotlake.operators.stations import current_rows, slot_columns, slot_structs
+from ballotlake.operators.common import place_in_order
+from ballotlake.operators.stations import candidate_codes, coded_slots, current_rows
 from ballotlake.schemas import STATION, STATION_KEY
 
 ROUND = ["election_year", "election_round"]
-CANDIDATE = [*ROUND, "last_name", "first_name"]
 
 
 def station_gaps(stations: DataFrame, aliases: DataFrame, national: DataFrame) -> DataFrame:
     """Half the summed distance between a station's shares and the ``national`` ones, per station and round.
 
-    ``national`` has one row per round and candidate (``share``); best a stored table, so that Spark knows its size and
-    broadcasts it if it is small. Candidates that a station lacks need no rows: their shares are those of the round less
-    those of the candidates that it has.
+    ``national`` has one row per round and candidate (``share``); best a stored table. Candidates that a station lacks need no
+    rows: their shares are those of the round less those of the candidates that it has. Every delivered row gets its gap
+    before the current ones are chosen, so that no votes are shuffled.
     """
-    slots = slot_columns("nom", "prenom", "voix")
-    rows = stations.select(*STATION_KEY, "received_at", "source_file", "exprimes", *slots).repartition(*STATION)
-    current = current_rows(rows, columns=["exprimes", *slots]).filter(F.col("exprimes") > 0)
-    filled = F.filter(slot_structs(current), lambda s: s["nom"].isNotNull())
-    votes = current.select(*STATION_KEY, "exprimes", F.inline_outer(filled)).select(
-        *STATION_KEY, "exprimes", strip_spaces(F.col("nom")).alias("last_name"), strip_spaces(F.col("prenom")).alias("first_name"), "voix"
-    )
-    own = apply_aliases(votes, aliases).groupBy(*STATION_KEY, "exprimes", "last_name", "first_name").agg(F.coalesce(F.sum("voix"), F.lit(0)).alias("voix"))
-    shares = national.select(*CANDIDATE, F.col("share").alias("_share"))
-    told = own.join(shares, null_safe_join_keys(own, shares, CANDIDATE), "left").select(*[own[c] for c in own.columns], "_share")
-    farther = F.abs(F.col("voix") / F.col("exprimes") - F.col("_share")) - F.col("_share")
-    per_station = told.groupBy(*STATION_KEY).agg(F.coalesce(F.sum(farther), F.lit(0.0)).alias("_farther"))
-    rounds = national.groupBy(*ROUND).agg(F.sum("share").alias("_all"))
-    return per_station.join(rounds, ROUND, "left").select(*STATION_KEY, ((F.coalesce("_all", F.lit(0.0)) + F.col("_farther")) / 2).alias("gap"))
+    rows = coded_slots(stations, candidate_codes(stations, aliases), ["exprimes"])
+    share = F.struct(F.xxhash64("last_name", "first_name").alias("code"), "share")
+    rounds = national.groupBy(*ROUND).agg(F.coalesce(F.sum("share"), F.lit(0.0)).alias("_all"), F.map_from_entries(F.collect_list(share)).alias("_shares"))
+    told = rows.join(F.broadcast(rounds), ROUND, "left")
+
+    def farther(code: Column, votes: Column) -> Column:
+        national_share = F.col("_shares")[code]
+        return F.coalesce(F.abs(F.try_divide(votes, F.col("exprimes")) - national_share) - national_share, F.lit(0.0))
+
+    def summed(code: Column) -> Column:
+        return F.aggregate(F.zip_with("codes", "votes", lambda c, v: F.when(c == code, v).otherwise(0)), F.lit(0).cast("long"), lambda a, v: a + v)
+
+    # Votes need summing only where a candidate fills several slots.
+    once = F.size(F.array_distinct("codes")) == F.size("codes")
+    parts = F.when(once, F.zip_with("codes", "votes", farther)).otherwise(F.transform(F.array_distinct("codes"), lambda c: farther(c, summed(c))))
+    own = F.aggregate(parts, F.lit(0.0), lambda a, x: a + x)
+    gaps = told.select(*STATION_KEY, "received_at", "source_file", "exprimes", ((F.coalesce("_all", F.lit(0.0)) + own) / 2).alias("gap"))
+    return current_rows(gaps.repartition(*STATION), columns=["exprimes", "gap"]).filter(F.col("exprimes") > 0).select(*STATION_KEY, "gap")
 
 
 def bellwether_stations(gaps: DataFrame) -> DataFrame:
